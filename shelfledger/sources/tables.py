@@ -8,6 +8,7 @@ folder, so reruns are safe.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared folder to name; its own
+        # temporary folder is visible to all of its (local) executors.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for intermediate tables")
     return root.rstrip("/")
