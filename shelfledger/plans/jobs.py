@@ -8,13 +8,19 @@ named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators import reports
+from shelfledger.functions.columns import channel_priority
+from shelfledger.operators import audit, ingest_audit, reports, sales, sketches, timeline
+from shelfledger.operators import collisions as collisions_op
 from shelfledger.operators.baseline import quality_report
 from shelfledger.plans.batch import InventoryBatch
 from shelfledger.schemas import RAW_COLUMNS
+from shelfledger.sources import market
+from shelfledger.sources.tables import materialize
 
 TRACED_PRODUCT = "P00042"
 
@@ -115,3 +121,223 @@ def alert_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def collision_feed(spark: SparkSession, folder: str) -> DataFrame:
     return reports.collision_feed(_batch(spark, folder).collisions)
+
+
+# --- ingestion audits -----------------------------------------------------
+
+def merge_new_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load, the clean events inserted because their id was new."""
+    return ingest_audit.merge_new_events(_batch(spark, folder).clean)
+
+
+def merge_new_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load, the quarantine fingerprints no earlier load held."""
+    b = _batch(spark, folder)
+    return ingest_audit.merge_new_rejects(b.labelled, b.quarantine)
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit.quarantine_summary(_batch(spark, folder).labelled)
+
+
+def conflicting_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit.conflicting_redeliveries(_batch(spark, folder).raw)
+
+
+def ids_in_clean_and_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return ingest_audit.ids_in_clean_and_quarantine(b.clean, b.quarantine)
+
+
+def duplicate_delivery_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit.duplicate_delivery_rate(_batch(spark, folder).raw)
+
+
+def late_arrivals_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit.late_arrivals_by_load(_batch(spark, folder).labelled)
+
+
+def load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return ingest_audit.load_audit(b.labelled, b.clean, ingest_audit.merge_new_rejects(b.labelled, b.quarantine))
+
+
+def load_order_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return ingest_audit.load_order_sensitivity(b.clean, b.clean_one_batch)
+
+
+def dedup_channel_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    labelled = b.labelled.withColumn("channel_priority", channel_priority("channel", b.config.channel_priority))
+    return ingest_audit.dedup_channel_overrides(labelled)
+
+
+def unknown_positions_report(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return ingest_audit.unknown_positions_report(b.labelled, b.baseline)
+
+
+def positions_touched_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest_audit.positions_touched_by_load(_batch(spark, folder).clean)
+
+
+def raw_row_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Lineage of every raw delivery and the kept event's final outcome."""
+    b = _batch(spark, folder)
+    with_id = materialize(b.labelled.withColumn("_rid", F.monotonically_increasing_id()), f"{b.scratch}/raw_ids")
+    return ingest_audit.raw_row_outcome(
+        with_id, b.ledger, channel_priority("channel", b.config.channel_priority)
+    )
+
+
+# --- sales and contention -------------------------------------------------
+
+def top_selling_products(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.top_selling_products(_batch(spark, folder).ledger)
+
+
+def top_rejected_positions(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return sales.top_rejected_positions(b.ledger, b.collisions)
+
+
+def store_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.store_fill_rate(_batch(spark, folder).ledger)
+
+
+def sell_through_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.sell_through_by_position(_batch(spark, folder).inventory)
+
+
+def channel_win_rate(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return sales.channel_win_rate(b.ledger, b.collisions)
+
+
+def collision_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return sales.collision_rate_by_store(b.ledger, b.collisions)
+
+
+def collision_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.collision_pattern_counts(_batch(spark, folder).collisions)
+
+
+def lost_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.lost_sales_by_day(_batch(spark, folder).ledger)
+
+
+def hourly_sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.hourly_sales_by_channel(_batch(spark, folder).ledger)
+
+
+def hourly_demand_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.hourly_demand_profile(_batch(spark, folder).ledger)
+
+
+def channel_mix_by_store_day(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.channel_mix_by_store_day(_batch(spark, folder).ledger)
+
+
+def idle_stock_positions(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return sales.idle_stock_positions(b.inventory, b.velocity, b.ledger)
+
+
+def peak_windows(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return sales.peak_windows(collisions_op.sale_windows(b.ledger, b.config))
+
+
+def restock_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.restock_summary(_batch(spark, folder).ledger)
+
+
+# --- stock through time ---------------------------------------------------
+
+# The reporting period of the delivered event tables (UTC): events fall in
+# [2025-06-02 00:00, 2025-06-16 00:00).
+PERIOD_START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+PERIOD_END = dt.datetime(2025, 6, 16, tzinfo=dt.timezone.utc)
+# The instant of the point-in-time stock report.
+STOCK_AS_OF_INSTANT = dt.datetime(2025, 6, 9, tzinfo=dt.timezone.utc)
+
+
+def stock_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return timeline.stock_as_of(b.ledger, b.baseline, STOCK_AS_OF_INSTANT)
+
+
+def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return timeline.stockout_periods(b.ledger, b.baseline)
+
+
+def stock_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return timeline.stock_movement_daily(
+        b.ledger, b.baseline, PERIOD_START.date(), (PERIOD_END - dt.timedelta(days=1)).date()
+    )
+
+
+def rolling_velocity_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.rolling_velocity_hourly(
+        _batch(spark, folder).ledger, PERIOD_START + dt.timedelta(hours=1), PERIOD_END
+    )
+
+
+def _alert_history(b: InventoryBatch) -> DataFrame:
+    return timeline.alert_history_daily(
+        b.ledger, b.baseline, PERIOD_START + dt.timedelta(days=1), PERIOD_END, b.config
+    )
+
+
+def alert_history_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return _alert_history(_batch(spark, folder))
+
+
+def alert_level_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.alert_level_trend(_alert_history(_batch(spark, folder)))
+
+
+# --- sketches -------------------------------------------------------------
+
+HEAVY_POSITION_SHARE = 0.005
+
+
+def ingest_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.ingest_lag_quantiles(_batch(spark, folder).clean)
+
+
+def approx_distinct_products_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    return sketches.approx_distinct_products_by_store(_batch(spark, folder).ledger)
+
+
+def approx_top_positions(spark: SparkSession, folder: str) -> DataFrame:
+    valid = _batch(spark, folder).labelled.filter(F.col("reject_reason").isNull())
+    return sketches.heavy_positions(valid, HEAVY_POSITION_SHARE)
+
+
+# --- ledger audit ---------------------------------------------------------
+
+def ledger_continuity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return audit.ledger_continuity_audit(b.ledger, b.baseline)
+
+
+# --- market files ---------------------------------------------------------
+
+def external_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse market price files into the market reference table (replaced)."""
+    b = _batch(spark, folder)
+    return market.ingest_market_files(b.market_lines, f"{b.scratch}/market_reference")
+
+
+def market_lines_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    return market.reject_market_lines(_batch(spark, folder).market_lines)
+
+
+def market_price_summary(spark: SparkSession, folder: str) -> DataFrame:
+    b = _batch(spark, folder)
+    return market.price_summary(market.parse_market_lines(b.market_lines))

@@ -66,9 +66,9 @@ def parse_market_lines(lines: DataFrame, doi: str | None = None, now=None) -> Da
     typed = {}
     for name in MARKET_FIELDS:
         if name in DECIMAL_FIELDS:
-            typed[name] = F.try_cast(F.translate(text[name], ",", "."), "double")
+            typed[name] = F.translate(text[name], ",", ".").try_cast("double")
         elif name in INTEGER_FIELDS:
-            typed[name] = F.try_cast(text[name], "bigint")
+            typed[name] = text[name].try_cast("bigint")
         else:
             typed[name] = text[name]
     return body.select(
@@ -115,3 +115,20 @@ def ingest_market_files(lines: DataFrame, target_path: str, doi: str | None = No
     parsed = parse_market_lines(lines, doi=doi, now=now)
     parsed.write.mode("overwrite").parquet(target_path)
     return lines.sparkSession.read.parquet(target_path)
+
+
+def price_summary(parsed: DataFrame) -> DataFrame:
+    """Observed prices per product and competitor.
+
+    Product codes compare upper-cased with surrounding white space removed;
+    competitors compare exactly. Rows without a price or product are skipped.
+    """
+    product = F.upper(F.regexp_replace(F.col("product_ref"), r"^\s+|\s+$", ""))
+    rows = parsed.filter(F.col("price").isNotNull() & F.col("product_ref").isNotNull())
+    return rows.groupBy(product.alias("product_ref"), F.col("competitor")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("observations"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.avg("price").alias("avg_price"),
+        F.max("observed_on").alias("last_observed_on"),
+    )
