@@ -26,6 +26,7 @@ the current step.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from typing import Callable
 
@@ -190,8 +191,6 @@ class InventoryPipeline:
         updated = update_if_changed(
             current, staged, "event_id", RESULT_COLUMNS, stamp="processed_at", stamp_value=run_time(self.now)
         )
-        updated.drop("_changed").write.mode("overwrite").parquet(self._versioned("ledger", g))
-
         old = current.select("event_id", *[F.col(c).alias(f"old_{c}") for c in RESULT_COLUMNS])
         new = staged.select("event_id", *[F.col(c).alias(f"new_{c}") for c in RESULT_COLUMNS])
         diff = changed([F.col(f"old_{c}") for c in RESULT_COLUMNS], [F.col(f"new_{c}") for c in RESULT_COLUMNS])
@@ -205,7 +204,10 @@ class InventoryPipeline:
                 "old_stock_before", "new_stock_before", "old_stock_after", "new_stock_after",
             )
         )
-        restated.write.mode("overwrite").parquet(self._versioned("restated", g))
+        run_together(
+            lambda: updated.drop("_changed").write.mode("overwrite").parquet(self._versioned("ledger", g)),
+            lambda: restated.write.mode("overwrite").parquet(self._versioned("restated", g)),
+        )
         return self.spark.read.parquet(self._versioned("ledger", g))
 
     def sync_collisions(self, g: int, ledger: DataFrame) -> DataFrame:
@@ -216,29 +218,30 @@ class InventoryPipeline:
         if previous is None:
             previous = target.limit(0)
         synced = full_sync(previous.select(*COLLISION_COLUMNS), target, "collision_id", COLLISION_COMPARE)
-        synced_path = self._versioned("collision_sync", g)
-        synced.write.mode("overwrite").parquet(synced_path)
-        synced = self.spark.read.parquet(synced_path)
-        synced.filter(F.col("_action") != F.lit("delete")).select(*COLLISION_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(self._versioned("collisions", g))
-        synced.filter(F.col("_action") != F.lit("keep")).select(
+        log = synced.filter(F.col("_action") != F.lit("delete")).select(*COLLISION_COLUMNS)
+        actions = synced.filter(F.col("_action") != F.lit("keep")).select(
             "collision_id",
             F.col("_action").alias("action"),
             "collision_type",
             "units_rejected",
-        ).write.mode("overwrite").parquet(self._versioned("collision_actions", g))
+        )
+        run_together(
+            lambda: log.write.mode("overwrite").parquet(self._versioned("collisions", g)),
+            lambda: actions.write.mode("overwrite").parquet(self._versioned("collision_actions", g)),
+        )
         return self.spark.read.parquet(self._versioned("collisions", g))
 
     def build_gold(self, g: int, ledger: DataFrame) -> None:
-        """Overwrite inventory, channel sales, then alerts (which read the new
-        inventory)."""
+        """Overwrite inventory and channel sales, then alerts (which read the
+        new inventory)."""
         baseline = self.baseline()
-        marts.inventory_by_store(ledger, baseline, now=self.now).write.mode("overwrite").parquet(
-            self._versioned("gold/inventory_by_store", g)
-        )
-        marts.sales_by_channel(ledger).write.mode("overwrite").parquet(
-            self._versioned("gold/sales_by_channel", g)
+        run_together(
+            lambda: marts.inventory_by_store(ledger, baseline, now=self.now).write.mode("overwrite").parquet(
+                self._versioned("gold/inventory_by_store", g)
+            ),
+            lambda: marts.sales_by_channel(ledger).write.mode("overwrite").parquet(
+                self._versioned("gold/sales_by_channel", g)
+            ),
         )
         inventory = self.spark.read.parquet(self._versioned("gold/inventory_by_store", g))
         anchor = marts.data_anchor(ledger)
@@ -269,6 +272,14 @@ class InventoryPipeline:
         return generations
 
 
+def run_together(*writes: Callable[[], None]) -> None:
+    """Submit independent Spark writes at once so their jobs share the
+    cluster; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 def load_ids_of(raw: DataFrame) -> list[int]:
     """The distinct load ids of a delivery table, ascending (a short list)."""
     rows = raw.select("_load_id").distinct().orderBy("_load_id").collect()
