@@ -41,11 +41,13 @@ from shelfledger.operators.baseline import check_positions, seed_positions
 from shelfledger.operators.merge import changed, full_sync, update_if_changed
 from shelfledger.schemas import BASELINE_SCHEMA, CLEAN_COLUMNS, COLLISION_COLUMNS, RAW_SCHEMA
 from shelfledger.sources.landing import append_to_landing
-from shelfledger.streaming.ingest import IngestTables, read_clean, read_quarantine, run_ingest
+from shelfledger.operators.joins import sized_broadcast
+from shelfledger.streaming.ingest import BATCH_COLUMN, IngestTables, read_clean, read_quarantine, run_ingest
 
 GENERATION_SCHEMA = T.StructType([
     T.StructField("g", T.LongType()),
     T.StructField("load_id", T.LongType()),
+    T.StructField("max_batch", T.LongType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
@@ -64,6 +66,7 @@ class InventoryPipeline:
     config: InventoryConfig = DEFAULT_CONFIG
     now: object = None
     after_clean: Callable[[int], None] | None = None
+    incremental: bool = True
     _generation: int | None = field(default=None, init=False, repr=False)
 
     # ---- folders ---------------------------------------------------------
@@ -94,9 +97,9 @@ class InventoryPipeline:
             self._generation = int(latest or 0)
         return self._generation
 
-    def _commit(self, g: int, load_id) -> None:
+    def _commit(self, g: int, load_id, max_batch) -> None:
         row = self.spark.createDataFrame(
-            [(g, load_id, _dt.datetime.now(_dt.timezone.utc))], GENERATION_SCHEMA
+            [(g, load_id, max_batch, _dt.datetime.now(_dt.timezone.utc))], GENERATION_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(self.path("generations"))
         self._generation = g
@@ -159,15 +162,31 @@ class InventoryPipeline:
         run_ingest(self.spark, self.ingest_tables, self.config, now=self.now, after_clean=self.after_clean)
 
     def restate(self, g: int) -> DataFrame:
-        """Re-fold all clean events and write ledger generation ``g``.
-
-        The full re-fold is staged first; the previous clean state is then
-        updated only where status or stock changed (null-safe), and only those
-        rows get a new ``processed_at``. The changed rows that were already
-        resolved before are logged as restatements.
+        """Re-fold clean events and write ledger generation ``g``.
+
+        Only positions that received clean events since the previous
+        generation can change, so only their whole history is re-folded
+        (every position on the first generation, or with ``incremental``
+        off); the other positions' rows are carried over unchanged. The
+        re-fold is staged first; the previous clean state is then updated only
+        where status or stock changed (null-safe), and only those rows get a
+        new ``processed_at``. Changed rows that were already resolved before
+        are logged as restatements.
         """
-        inbox = self.clean_inbox().select(*CLEAN_COLUMNS, "_load_id")
+        keys = ["store_id", "product_id"]
+        inbox = self.clean_inbox()
         previous = self._read_generation("ledger", g - 1) if g > 1 else None
+        baseline = self.baseline()
+        carried = None
+        if previous is not None and self.incremental:
+            since = self._resolved_batch(g - 1)
+            touched = inbox.filter(F.col(BATCH_COLUMN) > F.lit(since)).select(*keys).distinct()
+            touched = sized_broadcast(touched, self.config.broadcast_max_rows)
+            inbox = inbox.join(touched, keys, "left_semi")
+            baseline = baseline.join(touched, keys, "left_semi")
+            carried = previous.join(touched, keys, "left_anti")
+            previous = previous.join(touched, keys, "left_semi")
+        inbox = inbox.select(*CLEAN_COLUMNS, "_load_id")
         if previous is None:
             current = inbox
         else:
@@ -184,13 +203,15 @@ class InventoryPipeline:
                 ]
             )
         staged_path = self._versioned("staging", g)
-        allocation.allocate(inbox, self.baseline()).select("event_id", *RESULT_COLUMNS).write.mode(
+        allocation.allocate(inbox, baseline).select("event_id", *RESULT_COLUMNS).write.mode(
             "overwrite"
         ).parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
         updated = update_if_changed(
             current, staged, "event_id", RESULT_COLUMNS, stamp="processed_at", stamp_value=run_time(self.now)
-        )
+        ).drop("_changed")
+        if carried is not None:
+            updated = updated.unionByName(carried.select(*updated.columns))
         old = current.select("event_id", *[F.col(c).alias(f"old_{c}") for c in RESULT_COLUMNS])
         new = staged.select("event_id", *[F.col(c).alias(f"new_{c}") for c in RESULT_COLUMNS])
         diff = changed([F.col(f"old_{c}") for c in RESULT_COLUMNS], [F.col(f"new_{c}") for c in RESULT_COLUMNS])
@@ -205,11 +226,17 @@ class InventoryPipeline:
             )
         )
         run_together(
-            lambda: updated.drop("_changed").write.mode("overwrite").parquet(self._versioned("ledger", g)),
+            lambda: updated.write.mode("overwrite").parquet(self._versioned("ledger", g)),
             lambda: restated.write.mode("overwrite").parquet(self._versioned("restated", g)),
         )
         return self.spark.read.parquet(self._versioned("ledger", g))
 
+    def _resolved_batch(self, g: int) -> int:
+        """The last micro-batch folded into ledger generation ``g``."""
+        gens = self.spark.read.schema(GENERATION_SCHEMA).parquet(self.path("generations"))
+        value = gens.filter(F.col("g") == F.lit(g)).agg(F.max("max_batch")).first()[0]
+        return -1 if value is None else int(value)
+
     def sync_collisions(self, g: int, ledger: DataFrame) -> DataFrame:
         """Sync the collision log to the restated ledger: insert new, update
         changed, delete vanished, keep the rest with their old resolved_at."""
@@ -255,10 +282,11 @@ class InventoryPipeline:
         commit a new generation. Returns the generation number."""
         self.ingest()
         g = self.generation() + 1
+        max_batch = self.clean_inbox().agg(F.max(BATCH_COLUMN)).first()[0]
         ledger = self.restate(g)
         self.sync_collisions(g, ledger)
         self.build_gold(g, ledger)
-        self._commit(g, load_id)
+        self._commit(g, load_id, max_batch)
         return g
 
     def run_loads(self, raw: DataFrame, load_ids=None) -> list[int]:
