@@ -19,18 +19,33 @@ Arrow-batched Python pass per partition walks the sorted rows, carrying the
 stock across batch boundaries. Positions are independent, so the work spreads
 over all tasks; every event's columns pass through, so no join back on
 event_id is needed.
+
+A position too busy for one task (more than ``busy_rows`` events) is cut by
+range partitioning into order-contiguous chunks that are walked in parallel;
+chunk openings are settled by repeated parallel rounds that pass each
+chunk's closing stock to the next chunk until nothing changes, which is
+exact because the first chunk's opening is known (see ``_split_walk``).
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfledger.config import ACCEPTED, REJECTED_NO_STOCK, RESTOCK
 
+log = logging.getLogger(__name__)
+
 RESULT_COLUMNS = ("resolution_status", "stock_before", "stock_after")
 
+# A position with more events than this is walked in parallel chunks of
+# about DEFAULT_CHUNK_ROWS events instead of by one task.
+DEFAULT_BUSY_ROWS = 2_000_000
+DEFAULT_CHUNK_ROWS = 500_000
+
 # Columns the fold itself reads; everything else is carried through untouched.
 _FOLD_NEEDS = ("store_id", "product_id", "event_id", "event_type", "quantity", "window_start",
                "channel_priority", "event_time")
@@ -51,26 +66,39 @@ def fold_order(kind_col: str | None = "_kind") -> list:
     return keys
 
 
-def _fold_kernel(field_names: list[str]):
-    """Build the per-partition fold as a closure, so it ships by value to
-    Python workers without needing this package on their path."""
+def _fold_kernel(field_names: list[str], starts: dict | None = None, summary_only: bool = False):
+    """Build the per-partition walk as a closure, so it ships by value to
+    Python workers without needing this package on their path.
+
+    Rows arrive sorted by segment, then allocation order. A segment is one
+    position, or with ``starts`` one (chunk, position) piece whose opening
+    stock is looked up in ``starts``; otherwise a segment opens with its
+    leading open row. With ``summary_only`` the walk yields one row per
+    segment -- its chunk, position, opening and closing stock -- instead of
+    the resolved events.
+    """
     idx = {name: i for i, name in enumerate(field_names)}
     accepted, rejected, restock = ACCEPTED, REJECTED_NO_STOCK, RESTOCK
+    chunked = starts is not None
+    dropped = {"_kind", "_initial", "_chunk"}
 
     def fold(batches):
         import pyarrow as pa
 
-        cur_store = cur_product = None
+        cur = None
         stock = 0
         known = False
+        opening = None
+        seg_keys, seg_open, seg_close = [], [], []
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             stores = batch.column(idx["store_id"]).to_pylist()
             products = batch.column(idx["product_id"]).to_pylist()
-            kinds = batch.column(idx["_kind"]).to_pylist()
-            openings = batch.column(idx["_initial"]).to_pylist()
+            chunks = batch.column(idx["_chunk"]).to_pylist() if chunked else [None] * n
+            kinds = batch.column(idx["_kind"]).to_pylist() if not chunked else [1] * n
+            openings = batch.column(idx["_initial"]).to_pylist() if not chunked else [None] * n
             types = batch.column(idx["event_type"]).to_pylist()
             quantities = batch.column(idx["quantity"]).to_pylist()
             keep = [False] * n
@@ -78,12 +106,21 @@ def _fold_kernel(field_names: list[str]):
             before = [None] * n
             after = [None] * n
             for i in range(n):
-                s, p = stores[i], products[i]
-                if s != cur_store or p != cur_product:
-                    cur_store, cur_product, known = s, p, False
+                key = (chunks[i], stores[i], products[i])
+                if key != cur:
+                    if cur is not None and known:
+                        seg_keys.append(cur)
+                        seg_open.append(opening)
+                        seg_close.append(stock)
+                    cur, known = key, False
+                    if chunked:
+                        stock = starts.get(key)
+                        known = stock is not None
+                        opening = stock
                 if kinds[i] == 0:
                     stock = openings[i]
                     known = stock is not None
+                    opening = stock
                     continue
                 if not known:
                     continue
@@ -100,35 +137,38 @@ def _fold_kernel(field_names: list[str]):
                 before[i] = b
                 after[i] = stock
                 keep[i] = True
+            if summary_only:
+                continue
             mask = pa.array(keep, type=pa.bool_())
-            columns = [batch.column(j).filter(mask) for j, name in enumerate(field_names)
-                       if name not in ("_kind", "_initial")]
-            names = [name for name in field_names if name not in ("_kind", "_initial")]
+            names = [name for name in field_names if name not in dropped]
+            columns = [batch.column(idx[name]).filter(mask) for name in names]
             columns += [
                 pa.array(status, type=pa.string()).filter(mask),
                 pa.array(before, type=pa.int64()).filter(mask),
                 pa.array(after, type=pa.int64()).filter(mask),
             ]
-            names += list(RESULT_COLUMNS)
-            yield pa.RecordBatch.from_arrays(columns, names=names)
+            yield pa.RecordBatch.from_arrays(columns, names=names + list(RESULT_COLUMNS))
+        if summary_only:
+            if cur is not None and known:
+                seg_keys.append(cur)
+                seg_open.append(opening)
+                seg_close.append(stock)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([k[0] for k in seg_keys], type=pa.int64()),
+                    pa.array([k[1] for k in seg_keys], type=pa.string()),
+                    pa.array([k[2] for k in seg_keys], type=pa.string()),
+                    pa.array(seg_open, type=pa.int64()),
+                    pa.array(seg_close, type=pa.int64()),
+                ],
+                names=["_chunk", "store_id", "product_id", "opening", "closing"],
+            )
 
     return fold
 
 
-def allocate(clean: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Resolve every clean event against its position's running stock.
-
-    ``clean`` needs the fold columns (store_id, product_id, event_id,
-    event_type, quantity, window_start, channel_priority, event_time); any
-    other columns are carried through, except existing result columns, which
-    are replaced. Events of positions missing from ``baseline`` are dropped,
-    as an inner join would. Returns the carried columns plus
-    resolution_status, stock_before and stock_after (bigint).
-    """
-    carried = [c for c in clean.columns if c not in RESULT_COLUMNS]
-    missing = [c for c in _FOLD_NEEDS if c not in carried]
-    if missing:
-        raise ValueError(f"allocation needs columns {missing}")
+def _by_position(clean: DataFrame, baseline: DataFrame, carried: list[str]) -> DataFrame:
+    """One walk per position: hash-partition by position, sort, walk."""
     schema = {f.name: f.dataType for f in clean.schema.fields}
     events = clean.select(
         *carried, F.lit(1).cast("int").alias("_kind"), F.lit(None).cast("bigint").alias("_initial")
@@ -146,12 +186,173 @@ def allocate(clean: DataFrame, baseline: DataFrame) -> DataFrame:
         .repartition("store_id", "product_id")
         .sortWithinPartitions(*fold_order())
     )
-    out_schema = T.StructType(
-        [f for f in clean.schema.fields if f.name in carried]
+    return ordered.mapInArrow(_fold_kernel(ordered.columns), _output_schema(clean, carried))
+
+
+def _output_schema(clean: DataFrame, carried: list[str]) -> T.StructType:
+    by_name = {f.name: f for f in clean.schema.fields}
+    return T.StructType(
+        [by_name[c] for c in carried]
         + [
             T.StructField("resolution_status", T.StringType()),
             T.StructField("stock_before", T.LongType()),
             T.StructField("stock_after", T.LongType()),
         ]
     )
-    return ordered.mapInArrow(_fold_kernel(ordered.columns), out_schema)
+
+
+_SEGMENT_SCHEMA = T.StructType([
+    T.StructField("_chunk", T.LongType()),
+    T.StructField("store_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("opening", T.LongType()),
+    T.StructField("closing", T.LongType()),
+])
+
+
+def _chunk_starts(segments: list, openings: dict, ends: dict | None) -> dict:
+    """Opening stock of every (chunk, position) piece.
+
+    The first piece of a position opens at the position's opening stock;
+    each later piece opens at the closing stock of the piece before it, as
+    walked in the previous round (or, before any walk, the all-accept
+    estimate of it, floored at zero).
+    """
+    starts = {}
+    previous = {}
+    for chunk, store, product, net in segments:
+        pos = (store, product)
+        if pos not in openings:
+            continue
+        if pos not in previous:
+            start = openings[pos]
+        elif ends is None:
+            prev_key, prev_start, prev_net = previous[pos]
+            start = max(0, prev_start + prev_net)
+        else:
+            start = ends.get(previous[pos][0])
+        key = (chunk, store, product)
+        starts[key] = start
+        previous[pos] = (key, start, net)
+    return starts
+
+
+def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows: int, chunk_rows: int,
+                scratch: str) -> DataFrame:
+    """Walk very busy positions in order-contiguous chunks, in parallel.
+
+    Range partitioning on (position, allocation order) cuts each busy
+    position into consecutive chunks of about ``chunk_rows`` events, each
+    walked by its own task. A chunk's opening stock is the closing stock of
+    the chunk before it: every round walks all chunks in parallel from the
+    current opening guesses and passes each closing stock on to the next
+    chunk, until no opening changes. The first chunk of a position opens at
+    its true stock, so after round k the first k chunks are exact and the
+    fixpoint is the exact ledger; because low stock makes walks from
+    different openings meet, a few rounds usually suffice. Only one small
+    row per chunk travels to the driver per round.
+    """
+    spark = events.sparkSession
+    chunks = max(1, -(-rows // chunk_rows))
+    path = f"{scratch}/chunks"
+    (
+        events.select(*carried)
+        .repartitionByRange(chunks, *fold_order(kind_col=None))
+        .withColumn("_chunk", F.spark_partition_id().cast("bigint"))
+        .write.mode("overwrite").parquet(path)
+    )
+    table = spark.read.parquet(path)
+    signed = F.when(F.col("event_type") == F.lit(RESTOCK), F.col("quantity")).otherwise(-F.col("quantity"))
+    segments = sorted(
+        (r["_chunk"], r["store_id"], r["product_id"], r["net"])
+        for r in table.groupBy("_chunk", "store_id", "product_id")
+        .agg(F.sum(signed.cast("bigint")).alias("net"))
+        .collect()
+    )
+    openings = {
+        (r["store_id"], r["product_id"]): r["initial_stock"]
+        for r in baseline.select("store_id", "product_id", "initial_stock").collect()
+    }
+    ordered = (
+        table.repartition("_chunk")
+        .sortWithinPartitions(F.col("_chunk"), *fold_order(kind_col=None))
+        .persist()
+    )
+    try:
+        starts = _chunk_starts(segments, openings, None)
+        for rounds in range(1, len(segments) + 2):
+            walked = ordered.mapInArrow(
+                _fold_kernel(ordered.columns, starts=starts, summary_only=True), _SEGMENT_SCHEMA
+            ).collect()
+            ends = {(r["_chunk"], r["store_id"], r["product_id"]): r["closing"] for r in walked}
+            following = _chunk_starts(segments, openings, ends)
+            if following == starts:
+                break
+            starts = following
+        log.info("split walk of %d chunk pieces settled in %d rounds", len(segments), rounds)
+        result = ordered.mapInArrow(_fold_kernel(ordered.columns, starts=starts), _output_schema(events, carried))
+        return _materialize(result, f"{scratch}/walked")
+    finally:
+        ordered.unpersist()
+
+
+def _materialize(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def busy_positions(clean: DataFrame, min_rows: int) -> list:
+    """Positions with more than ``min_rows`` events: at most rows / min_rows
+    of them, so the list is small by construction."""
+    counts = clean.groupBy("store_id", "product_id").count().filter(F.col("count") > F.lit(min_rows))
+    return [(r["store_id"], r["product_id"], r["count"]) for r in counts.collect()]
+
+
+def allocate(
+    clean: DataFrame,
+    baseline: DataFrame,
+    busy_rows: int | None = None,
+    chunk_rows: int | None = None,
+    scratch: str | None = None,
+) -> DataFrame:
+    """Resolve every clean event against its position's running stock.
+
+    ``clean`` needs the fold columns (store_id, product_id, event_id,
+    event_type, quantity, window_start, channel_priority, event_time); any
+    other columns are carried through, except existing result columns, which
+    are replaced. Events of positions missing from ``baseline`` are dropped,
+    as an inner join would. Returns the carried columns plus
+    resolution_status, stock_before and stock_after (bigint).
+
+    Positions with more than ``busy_rows`` events are split into chunks of
+    about ``chunk_rows`` events walked in parallel (see :func:`_split_walk`);
+    the rest get one walk each.
+    """
+    carried = [c for c in clean.columns if c not in RESULT_COLUMNS]
+    missing = [c for c in _FOLD_NEEDS if c not in carried]
+    if missing:
+        raise ValueError(f"allocation needs columns {missing}")
+    busy_rows = DEFAULT_BUSY_ROWS if busy_rows is None else busy_rows
+    chunk_rows = DEFAULT_CHUNK_ROWS if chunk_rows is None else chunk_rows
+    busy = busy_positions(clean, busy_rows)
+    if not busy:
+        return _by_position(clean, baseline, carried)
+    spark = clean.sparkSession
+    keys = ["store_id", "product_id"]
+    busy_keys = F.broadcast(spark.createDataFrame([(s, p) for s, p, _ in busy], "store_id string, product_id string"))
+    if scratch is None:
+        from shelfledger.sources.tables import scratch_folder
+
+        scratch = scratch_folder(spark, "busy-positions")
+    quiet = _by_position(
+        clean.join(busy_keys, keys, "left_anti"), baseline.join(busy_keys, keys, "left_anti"), carried
+    )
+    split = _split_walk(
+        clean.join(busy_keys, keys, "left_semi"),
+        baseline.join(busy_keys, keys, "left_semi"),
+        carried,
+        sum(n for _, _, n in busy),
+        chunk_rows,
+        scratch,
+    )
+    return quiet.unionByName(split.select(*quiet.columns))

@@ -111,3 +111,30 @@ def test_events_without_a_position_are_dropped(spark):
     clean = quality.clean_batch(quality.label_events(raw_frame(spark, rows), baseline_frame(spark, [("S1", "P1", 1, 0)])))
     other = baseline_frame(spark, [("S9", "P9", 1, 0)])
     assert allocation.allocate(clean, other).count() == 0
+
+
+@pytest.mark.parametrize("seed,chunk_rows", [(11, 17), (12, 40), (13, 5)])
+def test_busy_positions_walked_in_chunks_match_single_walk(spark, seed, chunk_rows):
+    events, openings = make_case(seed, 500)
+    rows = [event(e["id"], e["store"], e["product"], e["channel"], e["kind"], e["qty"], e["t"]) for e in events]
+    raw = raw_frame(spark, rows)
+    baseline = baseline_frame(spark, [(s, p, v, 0) for (s, p), v in openings.items()])
+    clean = quality.clean_by_load(quality.label_events(raw, baseline))
+    expected = reference_fold(events, openings)
+    # Every position counts as busy here, so all of them are split.
+    ledger = allocation.allocate(clean, baseline, busy_rows=10, chunk_rows=chunk_rows).collect()
+    got = {r["event_id"]: (r["resolution_status"], r["stock_before"], r["stock_after"]) for r in ledger}
+    assert got == expected
+    assert len(ledger) == len(events)
+
+
+def test_only_busy_positions_are_split(spark):
+    events, openings = make_case(21, 300)
+    rows = [event(e["id"], e["store"], e["product"], e["channel"], e["kind"], e["qty"], e["t"]) for e in events]
+    raw = raw_frame(spark, rows)
+    baseline = baseline_frame(spark, [(s, p, v, 0) for (s, p), v in openings.items()])
+    clean = quality.clean_by_load(quality.label_events(raw, baseline))
+    busiest = max(allocation.busy_positions(clean, 0), key=lambda r: r[2])
+    ledger = allocation.allocate(clean, baseline, busy_rows=busiest[2] - 1, chunk_rows=25).collect()
+    got = {r["event_id"]: (r["resolution_status"], r["stock_before"], r["stock_after"]) for r in ledger}
+    assert got == reference_fold(events, openings)
