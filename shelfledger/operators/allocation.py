@@ -47,8 +47,8 @@ DEFAULT_BUSY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 500_000
 
 # Columns the fold itself reads; everything else is carried through untouched.
-_FOLD_NEEDS = ("store_id", "product_id", "event_id", "event_type", "quantity", "window_start",
-               "channel_priority", "event_time")
+FOLD_COLUMNS = ("store_id", "product_id", "event_id", "event_type", "quantity", "window_start",
+                "channel_priority", "event_time")
 
 
 def fold_order(kind_col: str | None = "_kind") -> list:
@@ -329,7 +329,7 @@ def allocate(
     the rest get one walk each.
     """
     carried = [c for c in clean.columns if c not in RESULT_COLUMNS]
-    missing = [c for c in _FOLD_NEEDS if c not in carried]
+    missing = [c for c in FOLD_COLUMNS if c not in carried]
     if missing:
         raise ValueError(f"allocation needs columns {missing}")
     busy_rows = DEFAULT_BUSY_ROWS if busy_rows is None else busy_rows

@@ -60,11 +60,13 @@ def update_if_changed(
     compare: Sequence[str],
     stamp: str | None = None,
     stamp_value: F.Column | None = None,
+    keep_old: bool = False,
 ) -> DataFrame:
     """The target with ``compare`` columns taken from ``updates`` where they
     differ. ``stamp`` is set to ``stamp_value`` only on changed rows; other
     rows keep every column, including their old stamp. Target rows without an
-    update are kept unchanged. Returns the target's columns plus ``_changed``.
+    update are kept unchanged. Returns the target's columns plus ``_changed``
+    (and, with ``keep_old``, the previous values as ``_old_<column>``).
     """
     k = _keys(keys)
     u = updates.select(*k, *[F.col(c).alias(f"_new_{c}") for c in compare], F.lit(True).alias("_has_update"))
@@ -79,6 +81,8 @@ def update_if_changed(
             out.append(F.when(diff, stamp_value).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
+    if keep_old:
+        out += [F.col(c).alias(f"_old_{c}") for c in compare]
     return joined.select(*out, diff.alias("_changed"))
 
 

@@ -38,7 +38,7 @@ from shelfledger.config import DEFAULT_CONFIG, PENDING, InventoryConfig
 from shelfledger.functions.columns import run_time
 from shelfledger.operators import allocation, collisions, marts
 from shelfledger.operators.baseline import check_positions, seed_positions
-from shelfledger.operators.merge import changed, full_sync, update_if_changed
+from shelfledger.operators.merge import full_sync, update_if_changed
 from shelfledger.schemas import BASELINE_SCHEMA, CLEAN_COLUMNS, COLLISION_COLUMNS, RAW_SCHEMA
 from shelfledger.sources.landing import append_to_landing
 from shelfledger.operators.joins import sized_broadcast
@@ -203,32 +203,36 @@ class InventoryPipeline:
                 ]
             )
         staged_path = self._versioned("staging", g)
-        allocation.allocate(inbox, baseline).select("event_id", *RESULT_COLUMNS).write.mode(
+        fold_input = inbox.select(*allocation.FOLD_COLUMNS)
+        allocation.allocate(fold_input, baseline).select("event_id", *RESULT_COLUMNS).write.mode(
             "overwrite"
         ).parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)
-        updated = update_if_changed(
-            current, staged, "event_id", RESULT_COLUMNS, stamp="processed_at", stamp_value=run_time(self.now)
-        ).drop("_changed")
+        merged = update_if_changed(
+            current, staged, "event_id", RESULT_COLUMNS, stamp="processed_at", stamp_value=run_time(self.now),
+            keep_old=True,
+        ).persist()
+        updated = merged.select(*current.columns)
         if carried is not None:
             updated = updated.unionByName(carried.select(*updated.columns))
-        old = current.select("event_id", *[F.col(c).alias(f"old_{c}") for c in RESULT_COLUMNS])
-        new = staged.select("event_id", *[F.col(c).alias(f"new_{c}") for c in RESULT_COLUMNS])
-        diff = changed([F.col(f"old_{c}") for c in RESULT_COLUMNS], [F.col(f"new_{c}") for c in RESULT_COLUMNS])
-        restated = (
-            old.join(new, "event_id")
-            .filter(diff & (F.col("old_resolution_status") != F.lit(PENDING)))
-            .select(
-                "event_id",
-                F.col("old_resolution_status").alias("old_status"),
-                F.col("new_resolution_status").alias("new_status"),
-                "old_stock_before", "new_stock_before", "old_stock_after", "new_stock_after",
-            )
-        )
-        run_together(
-            lambda: updated.write.mode("overwrite").parquet(self._versioned("ledger", g)),
-            lambda: restated.write.mode("overwrite").parquet(self._versioned("restated", g)),
+        restated = merged.filter(
+            F.col("_changed") & (F.col("_old_resolution_status") != F.lit(PENDING))
+        ).select(
+            "event_id",
+            F.col("_old_resolution_status").alias("old_status"),
+            F.col("resolution_status").alias("new_status"),
+            F.col("_old_stock_before").alias("old_stock_before"),
+            F.col("stock_before").alias("new_stock_before"),
+            F.col("_old_stock_after").alias("old_stock_after"),
+            F.col("stock_after").alias("new_stock_after"),
         )
+        try:
+            run_together(
+                lambda: updated.write.mode("overwrite").parquet(self._versioned("ledger", g)),
+                lambda: restated.write.mode("overwrite").parquet(self._versioned("restated", g)),
+            )
+        finally:
+            merged.unpersist()
         return self.spark.read.parquet(self._versioned("ledger", g))
 
     def _resolved_batch(self, g: int) -> int:
@@ -244,7 +248,7 @@ class InventoryPipeline:
         previous = self._read_generation("collisions", g - 1) if g > 1 else None
         if previous is None:
             previous = target.limit(0)
-        synced = full_sync(previous.select(*COLLISION_COLUMNS), target, "collision_id", COLLISION_COMPARE)
+        synced = full_sync(previous.select(*COLLISION_COLUMNS), target, "collision_id", COLLISION_COMPARE).persist()
         log = synced.filter(F.col("_action") != F.lit("delete")).select(*COLLISION_COLUMNS)
         actions = synced.filter(F.col("_action") != F.lit("keep")).select(
             "collision_id",
@@ -252,10 +256,13 @@ class InventoryPipeline:
             "collision_type",
             "units_rejected",
         )
-        run_together(
-            lambda: log.write.mode("overwrite").parquet(self._versioned("collisions", g)),
-            lambda: actions.write.mode("overwrite").parquet(self._versioned("collision_actions", g)),
-        )
+        try:
+            run_together(
+                lambda: log.write.mode("overwrite").parquet(self._versioned("collisions", g)),
+                lambda: actions.write.mode("overwrite").parquet(self._versioned("collision_actions", g)),
+            )
+        finally:
+            synced.unpersist()
         return self.spark.read.parquet(self._versioned("collisions", g))
 
     def build_gold(self, g: int, ledger: DataFrame) -> None:
