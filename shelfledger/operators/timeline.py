@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfledger.config import ACCEPTED, DEFAULT_CONFIG, REJECTED_NO_STOCK, RESTOCK, SALE, InventoryConfig
 from shelfledger.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, ratio_half_up, utc_day
 from shelfledger.operators.marts import alert_level
+from shelfledger.operators.ordered import running_sum
 from shelfledger.operators.sales import fold_key
 
 UTC = dt.timezone.utc
@@ -194,66 +195,58 @@ def alert_level_trend(history: DataFrame) -> DataFrame:
     )
 
 
-def stockout_periods(ledger: DataFrame, baseline: DataFrame) -> DataFrame:
+def stockout_periods(ledger: DataFrame, baseline: DataFrame, scratch: str, slices: int | None = None) -> DataFrame:
     """Intervals during which a position's stock sat at zero.
 
     A period starts at the window of an event that took stock from above 0
     to 0, or at the opening when initial stock is 0 (started_at null); it
     ends at the window of the next event leaving stock above 0 (null if
-    still out). Refused sales in between are counted. While stock is 0 every
-    event until the ending restock is a refused sale, so periods are the runs
-    of events with stock_after = 0.
+    still out). Refused sales in between are counted.
+
+    Once stock is 0 it stays 0 until an event leaves it above 0, and it can
+    only return to 0 through a new start, so numbering events by the count
+    of starts so far (a prefix sum in allocation order) groups each period
+    with the events after it; the period's refused sales are its events with
+    stock_after 0 and its end is its first event with stock_after above 0.
+    Everything after the prefix sum is an aggregate, and the prefix sum
+    itself is computed per slice of a position (:func:`running_sum`).
     """
-    # Each position's events in allocation order; the window runs over one
-    # position at a time (see the operator notes on busy positions).
-    order = Window.partitionBy("store_id", "product_id").orderBy("_k")
-    ev = ledger.select(
-        "store_id", "product_id", "window_start", "resolution_status", "quantity", "stock_before", "stock_after",
-        fold_key().alias("_k"),
-    )
-    opens = baseline.filter(F.col("initial_stock") == 0).select(
-        "store_id", "product_id", F.lit(True).alias("_opens_empty")
-    )
-    ev = ev.join(opens, ["store_id", "product_id"], "left")
+    keys = ["store_id", "product_id"]
+    if slices is None:
+        slices = int(ledger.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_start = (F.col("stock_before") > 0) & (F.col("stock_after") == 0)
-    is_end = F.col("stock_after") > 0
-    ev = ev.withColumn("_start", is_start.cast("int")).withColumn(
-        "_period", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    # Within a period number, stock is 0 from its start until the first event
-    # that leaves stock above 0 (the end); later events of the same number
-    # belong to no period.
-    ev = ev.withColumn(
-        "_ended_before",
-        F.coalesce(
-            F.max(is_end.cast("int")).over(
-                Window.partitionBy("store_id", "product_id", "_period").orderBy("_k").rowsBetween(
-                    Window.unboundedPreceding, -1
-                )
-            ),
-            F.lit(0),
-        ),
-    )
-    inside = ev.filter(F.col("_ended_before") == 0)
-    rejected = F.col("resolution_status") == F.lit(REJECTED_NO_STOCK)
-    periods = inside.groupBy("store_id", "product_id", "_period").agg(
-        F.min(F.when(F.col("_start") == 1, F.col("window_start"))).alias("started_at"),
-        F.min(F.when(is_end, F.col("window_start"))).alias("ended_at"),
-        F.count_if(rejected).cast("bigint").alias("refused_sales"),
-        F.sum(F.when(rejected, _qty()).otherwise(_zero())).alias("refused_units"),
-        F.max(F.col("_start")).alias("_has_start"),
-    )
-    periods = periods.join(opens, ["store_id", "product_id"], "left").filter(
-        (F.col("_has_start") == 1) | ((F.col("_period") == 0) & F.coalesce("_opens_empty", F.lit(False)))
-    )
-    idle_empty = opens.join(
-        ledger.select("store_id", "product_id").distinct(), ["store_id", "product_id"], "left_anti"
-    ).select(
-        "store_id", "product_id",
+    order = [
+        F.col("window_start"),
+        F.when(F.col("event_type") == F.lit(RESTOCK), F.lit(0)).otherwise(F.lit(1)),
+        F.col("channel_priority"),
+        F.col("event_time"),
+        F.col("event_id"),
+    ]
+    numbered = running_sum(
+        ledger.select(*keys, "window_start", "event_type", "channel_priority", "event_time", "event_id",
+                      "resolution_status", "quantity", "stock_before", "stock_after"),
+        keys, order, is_start.cast("bigint"), "_period", slices, scratch,
+    )
+    zero = F.col("stock_after") == 0
+    refused = zero & (F.col("resolution_status") == F.lit(REJECTED_NO_STOCK))
+    periods = numbered.groupBy(*keys, "_period").agg(
+        F.min(F.when(is_start, F.col("window_start"))).alias("started_at"),
+        F.min(F.when(F.col("stock_after") > 0, F.struct(fold_key().alias("k"), F.col("window_start").alias("w"))))
+        .alias("_end"),
+        F.count_if(refused).cast("bigint").alias("refused_sales"),
+        F.sum(F.when(refused, _qty()).otherwise(_zero())).alias("refused_units"),
+    )
+    opens_empty = baseline.filter(F.col("initial_stock") == 0).select(*keys, F.lit(True).alias("_opens_empty"))
+    periods = periods.join(opens_empty, keys, "left").filter(
+        (F.col("_period") > 0) | F.coalesce(F.col("_opens_empty"), F.lit(False))
+    )
+    idle_empty = opens_empty.join(ledger.select(*keys).distinct(), keys, "left_anti").select(
+        *keys,
         F.lit(None).cast("timestamp").alias("started_at"),
         F.lit(None).cast("timestamp").alias("ended_at"),
         _zero().alias("refused_sales"), _zero().alias("refused_units"),
     )
     return periods.select(
-        "store_id", "product_id", "started_at", "ended_at", "refused_sales", "refused_units"
+        *keys, "started_at", F.col("_end.w").alias("ended_at"), "refused_sales",
+        F.col("refused_units").cast("bigint").alias("refused_units"),
     ).unionByName(idle_empty)

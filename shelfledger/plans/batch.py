@@ -84,8 +84,13 @@ class InventoryBatch:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Clean table after all loads (first load wins), with ``_load_id``."""
-        return quality.clean_by_load(self.labelled, self.config, now=self.now)
+        """Clean table after all loads (first load wins), with ``_load_id``.
+
+        Written once: the allocation first counts events per position to find
+        busy ones, then walks them, and neither should repeat the dedup."""
+        return materialize(
+            quality.clean_by_load(self.labelled, self.config, now=self.now), f"{self.scratch}/clean"
+        )
 
     @cached_property
     def clean_one_batch(self) -> DataFrame:

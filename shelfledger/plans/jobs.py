@@ -271,7 +271,7 @@ def stock_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def stockout_periods(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
-    return timeline.stockout_periods(b.ledger, b.baseline)
+    return timeline.stockout_periods(b.ledger, b.baseline, f"{b.scratch}/stockout_slices")
 
 
 def stock_movement_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,7 +323,7 @@ def approx_top_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_continuity_audit(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
-    return audit.ledger_continuity_audit(b.ledger, b.baseline)
+    return audit.ledger_continuity_audit(b.ledger, b.baseline, f"{b.scratch}/ledger_slices")
 
 
 # --- market files ---------------------------------------------------------

@@ -1,6 +1,6 @@
 """The allocation fold against a plain Python fold on random made-up events.
 
-Checks the laws of the ledger: the same outcomes as a sequential reference
+Checks the laws of the ledger: the same outcomes as a plain sequential
 fold, stock chained from event to event, never negative, closing where the
 totals say; and independence from row order, partition count and Arrow
 batch size (a position longer than one Arrow batch must carry its stock).
@@ -16,7 +16,7 @@ from shelfledger.operators import allocation, quality
 from tests.helpers import baseline_frame, event, raw_frame
 
 
-def reference_fold(events, openings):
+def sequential_fold(events, openings):
     """Sort each position's events by the allocation order and walk them."""
     out = {}
     by_pos = {}
@@ -57,7 +57,7 @@ def make_case(seed: int, n: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_fold_matches_reference_at_any_batch_size(spark, seed):
+def test_fold_matches_sequential_walk_at_any_batch_size(spark, seed):
     events, openings = make_case(seed, 400)
     rnd = random.Random(seed)
     shuffled = events[:]
@@ -66,7 +66,7 @@ def test_fold_matches_reference_at_any_batch_size(spark, seed):
     raw = raw_frame(spark, rows).repartition(5)
     baseline = baseline_frame(spark, [(s, p, v, 0) for (s, p), v in openings.items()])
     clean = quality.clean_by_load(quality.label_events(raw, baseline))
-    expected = reference_fold(events, openings)
+    expected = sequential_fold(events, openings)
     previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     try:
         for batch_size in ("7", "10000"):
@@ -120,7 +120,7 @@ def test_busy_positions_walked_in_chunks_match_single_walk(spark, seed, chunk_ro
     raw = raw_frame(spark, rows)
     baseline = baseline_frame(spark, [(s, p, v, 0) for (s, p), v in openings.items()])
     clean = quality.clean_by_load(quality.label_events(raw, baseline))
-    expected = reference_fold(events, openings)
+    expected = sequential_fold(events, openings)
     # Every position counts as busy here, so all of them are split.
     ledger = allocation.allocate(clean, baseline, busy_rows=10, chunk_rows=chunk_rows).collect()
     got = {r["event_id"]: (r["resolution_status"], r["stock_before"], r["stock_after"]) for r in ledger}
@@ -137,4 +137,21 @@ def test_only_busy_positions_are_split(spark):
     busiest = max(allocation.busy_positions(clean, 0), key=lambda r: r[2])
     ledger = allocation.allocate(clean, baseline, busy_rows=busiest[2] - 1, chunk_rows=25).collect()
     got = {r["event_id"]: (r["resolution_status"], r["stock_before"], r["stock_after"]) for r in ledger}
-    assert got == reference_fold(events, openings)
+    assert got == sequential_fold(events, openings)
+
+
+def test_previous_values_across_slices(spark, workdir):
+    from pyspark.sql import functions as F
+
+    from shelfledger.operators.ordered import previous_values
+
+    rows = [("k1" if i % 3 else "k2", i, i * 10) for i in range(200)]
+    df = spark.createDataFrame(rows, "key string, pos int, value int")
+    out = previous_values(df, ["key"], [F.col("pos")], ["value"], 7, workdir + "/slices").collect()
+    got = {(r["key"], r["pos"]): r["_prev_value"] for r in out}
+    expected = {}
+    for key in ("k1", "k2"):
+        positions = sorted(p for k, p, _ in rows if k == key)
+        for i, p in enumerate(positions):
+            expected[(key, p)] = None if i == 0 else positions[i - 1] * 10
+    assert got == expected

@@ -33,7 +33,10 @@ def test_ledger_audit_passes_and_catches_a_broken_chain(spark):
     ).withColumn(
         "resolution_status", F.when(F.col("stock_before") == -5, F.lit("PENDING")).otherwise(F.col("resolution_status"))
     )
-    report = {r["check_name"]: r["violations"] for r in audit.ledger_continuity_audit(broken, b.baseline).collect()}
+    report = {
+        r["check_name"]: r["violations"]
+        for r in audit.ledger_continuity_audit(broken, b.baseline, b.scratch + "/broken", slices=5).collect()
+    }
     assert report["chain"] >= 1 and report["status"] == 1
 
 
