@@ -95,3 +95,26 @@ def test_pipeline_equals_batch_plan(spark, workdir):
     ccols = [c for c in batch.collisions.columns if c != "resolved_at"]
     assert p.collision_log().select(*ccols).exceptAll(batch.collisions.select(*ccols)).count() == 0
     assert batch.collisions.count() == p.collision_log().count()
+
+
+def test_streaming_consumers_match_batch_results(spark):
+    from shelfledger.plans import jobs, pipeline_jobs
+
+    folder = data_folder("sf0.001")
+    levels = pipeline_jobs.stream_stock_levels(spark, folder)
+    inventory = jobs.inventory_by_store(spark, folder).select(*levels.columns)
+    assert levels.exceptAll(inventory).count() == 0 and inventory.exceptAll(levels).count() == 0
+
+    hourly = pipeline_jobs.stream_hourly_channel_sales(spark, folder)
+    batch = jobs.hourly_sales_by_channel(spark, folder)
+    assert hourly.count() == batch.count()
+    joined = hourly.join(batch, ["store_id", "channel", "hour_start"])
+    assert joined.filter(hourly["sale_events"] != batch["sale_events"]).count() == 0
+
+    counts = {r["reject_reason"]: (r["rejected_rows"], r["distinct_rejects"])
+              for r in pipeline_jobs.stream_quarantine_counts(spark, folder).collect()}
+    summary = jobs.quarantine_summary(spark, folder)
+    by_reason = {r["reject_reason"]: r["n"] for r in summary.groupBy("reject_reason").agg(F.sum("rejected_rows").alias("n")).collect()}
+    assert {k: v[0] for k, v in counts.items()} == by_reason
+    distinct = {r["reject_reason"]: r["count"] for r in jobs.quarantine_events(spark, folder).groupBy("reject_reason").count().collect()}
+    assert {k: v[1] for k, v in counts.items()} == distinct
