@@ -24,7 +24,7 @@ from shelfledger.functions.columns import (
     run_time,
 )
 from shelfledger.operators.joins import sized_broadcast
-from shelfledger.schemas import CLEAN_COLUMNS, FINGERPRINT_COLUMNS, RAW_COLUMNS
+from shelfledger.schemas import CLEAN_COLUMNS, FINGERPRINT_COLUMNS
 
 # Order of preference among valid deliveries of one event id.
 DEDUP_ORDER = (
@@ -92,23 +92,6 @@ def clean_by_load(labelled: DataFrame, config: InventoryConfig = DEFAULT_CONFIG,
     return _as_clean(kept, config, now).select(*CLEAN_COLUMNS, "_load_id")
 
 
-def best_in_load(labelled: DataFrame, config: InventoryConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per (load, event_id), the valid row that load's own dedup keeps."""
-    valid = _with_priority(labelled.filter(F.col("reject_reason").isNull()), config)
-    order = DEDUP_ORDER + DEDUP_CARRY
-    best = F.min(F.struct(*[F.col(c) for c in order])).alias("_best")
-    return valid.groupBy("_load_id", "event_id").agg(best).select(
-        "_load_id", "event_id", *[F.col(f"_best.{c}").alias(c) for c in order]
-    )
-
-
-def quarantine_candidates(labelled: DataFrame) -> DataFrame:
-    """Rejected rows with their fingerprint hash (seven fields plus null flags)."""
-    return labelled.filter(F.col("reject_reason").isNotNull()).withColumn(
-        "row_hash", fingerprint_hash(FINGERPRINT_COLUMNS)
-    )
-
-
 def quarantine_table(labelled: DataFrame, now=None) -> DataFrame:
     """Each distinct rejected delivery once, over all loads.
 
@@ -130,6 +113,3 @@ def quarantine_table(labelled: DataFrame, now=None) -> DataFrame:
         F.col("_first._load_id").alias("_load_id"),
     )
 
-
-def raw_projection(df: DataFrame) -> DataFrame:
-    return df.select(*RAW_COLUMNS)

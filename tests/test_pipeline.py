@@ -79,8 +79,9 @@ def test_batch_stopped_between_writes_is_retried_exactly(spark, pipeline, workdi
     assert resumed.clean_inbox().count() == 1
 
 
-def test_pipeline_equals_batch_plan(spark, workdir):
-    folder = data_folder("sf0.001")
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_pipeline_equals_batch_plan(spark, workdir, name):
+    folder = data_folder(name)
     batch = InventoryBatch(spark, folder)
     p = InventoryPipeline(spark, workdir)
     p.seed_baseline(batch.baseline_table, batch.seed)
