@@ -27,21 +27,31 @@ def seed_positions(baseline: DataFrame, seed: DataFrame, now=None) -> DataFrame:
 
 def check_positions(baseline: DataFrame) -> None:
     """Fail with a clear error on a repeated (store_id, product_id) or a null
-    initial_stock or min_stock: either would double or crash allocation."""
-    repeated = (
-        baseline.groupBy(*POSITION_KEYS).count().filter(F.col("count") > 1).limit(5).collect()
+    initial_stock or min_stock: either would double or crash allocation.
+
+    One pass: per-key counts, then a single summary row."""
+    flag = lambda cond: F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
+    per_key = baseline.groupBy(*POSITION_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        flag(F.col("initial_stock").isNull()).alias("null_initial"),
+        flag(F.col("min_stock").isNull()).alias("null_min"),
     )
-    if repeated:
-        keys = ", ".join(f"({r['store_id']!r}, {r['product_id']!r}) x{r['count']}" for r in repeated)
-        raise BaselineError(f"baseline holds repeated positions: {keys}")
-    nulls = baseline.agg(
-        F.count_if(F.col("initial_stock").isNull()).alias("initial"),
-        F.count_if(F.col("min_stock").isNull()).alias("minimum"),
+    summary = per_key.agg(
+        F.count_if(F.col("n") > 1).alias("repeated"),
+        F.max(F.when(F.col("n") > 1, F.struct("store_id", "product_id", "n"))).alias("example"),
+        F.sum("null_initial").alias("initial"),
+        F.sum("null_min").alias("minimum"),
     ).first()
-    if nulls["initial"] or nulls["minimum"]:
+    if summary["repeated"]:
+        ex = summary["example"]
+        raise BaselineError(
+            f"baseline holds {summary['repeated']} repeated positions, e.g. "
+            f"({ex['store_id']!r}, {ex['product_id']!r}) x{ex['n']}"
+        )
+    if summary["initial"] or summary["minimum"]:
         raise BaselineError(
-            f"baseline has {nulls['initial']} rows with null initial_stock and "
-            f"{nulls['minimum']} with null min_stock"
+            f"baseline has {summary['initial']} rows with null initial_stock and "
+            f"{summary['minimum']} with null min_stock"
         )
 
 

@@ -68,6 +68,7 @@ class InventoryPipeline:
     after_clean: Callable[[int], None] | None = None
     incremental: bool = True
     _generation: int | None = field(default=None, init=False, repr=False)
+    _touched: DataFrame | None = field(default=None, init=False, repr=False)
 
     # ---- folders ---------------------------------------------------------
 
@@ -178,10 +179,12 @@ class InventoryPipeline:
         previous = self._read_generation("ledger", g - 1) if g > 1 else None
         baseline = self.baseline()
         carried = None
+        self._touched = None
         if previous is not None and self.incremental:
             since = self._resolved_batch(g - 1)
             touched = inbox.filter(F.col(BATCH_COLUMN) > F.lit(since)).select(*keys).distinct()
             touched = sized_broadcast(touched, self.config.broadcast_max_rows)
+            self._touched = touched
             inbox = inbox.join(touched, keys, "left_semi")
             baseline = baseline.join(touched, keys, "left_semi")
             carried = previous.join(touched, keys, "left_anti")
@@ -243,13 +246,25 @@ class InventoryPipeline:
 
     def sync_collisions(self, g: int, ledger: DataFrame) -> DataFrame:
         """Sync the collision log to the restated ledger: insert new, update
-        changed, delete vanished, keep the rest with their old resolved_at."""
-        target = collisions.collision_log(ledger, self.config, now=self.now)
+        changed, delete vanished, keep the rest with their old resolved_at.
+
+        After an incremental restatement only the re-folded positions are
+        compared; the others' collisions are carried over as they were."""
+        keys = ["store_id", "product_id"]
         previous = self._read_generation("collisions", g - 1) if g > 1 else None
+        carried = None
+        if previous is not None and self._touched is not None:
+            # Only positions re-folded by this generation can change.
+            ledger = ledger.join(self._touched, keys, "left_semi")
+            carried = previous.join(self._touched, keys, "left_anti").select(*COLLISION_COLUMNS)
+            previous = previous.join(self._touched, keys, "left_semi")
+        target = collisions.collision_log(ledger, self.config, now=self.now)
         if previous is None:
             previous = target.limit(0)
         synced = full_sync(previous.select(*COLLISION_COLUMNS), target, "collision_id", COLLISION_COMPARE).persist()
         log = synced.filter(F.col("_action") != F.lit("delete")).select(*COLLISION_COLUMNS)
+        if carried is not None:
+            log = log.unionByName(carried)
         actions = synced.filter(F.col("_action") != F.lit("keep")).select(
             "collision_id",
             F.col("_action").alias("action"),
