@@ -41,7 +41,7 @@ from shelfledger.operators.baseline import check_positions, seed_positions
 from shelfledger.operators.merge import full_sync, update_if_changed
 from shelfledger.schemas import BASELINE_SCHEMA, CLEAN_COLUMNS, COLLISION_COLUMNS, RAW_SCHEMA
 from shelfledger.sources.landing import append_to_landing
-from shelfledger.operators.joins import sized_broadcast
+from shelfledger.sources.tables import materialize
 from shelfledger.streaming.ingest import BATCH_COLUMN, IngestTables, read_clean, read_quarantine, run_ingest
 
 GENERATION_SCHEMA = T.StructType([
@@ -67,6 +67,7 @@ class InventoryPipeline:
     now: object = None
     after_clean: Callable[[int], None] | None = None
     incremental: bool = True
+    incremental_share: float = 0.5
     _generation: int | None = field(default=None, init=False, repr=False)
     _touched: DataFrame | None = field(default=None, init=False, repr=False)
 
@@ -166,9 +167,11 @@ class InventoryPipeline:
         """Re-fold clean events and write ledger generation ``g``.
 
         Only positions that received clean events since the previous
-        generation can change, so only their whole history is re-folded
-        (every position on the first generation, or with ``incremental``
-        off); the other positions' rows are carried over unchanged. The
+        generation can change, so when they are at most ``incremental_share``
+        of all positions only their whole history is re-folded and the other
+        positions' rows are carried over unchanged; otherwise (and on the
+        first generation, or with ``incremental`` off) everything is
+        re-folded, which is cheaper than narrowing to nearly everything. The
         re-fold is staged first; the previous clean state is then updated only
         where status or stock changed (null-safe), and only those rows get a
         new ``processed_at``. Changed rows that were already resolved before
@@ -183,12 +186,17 @@ class InventoryPipeline:
         if previous is not None and self.incremental:
             since = self._resolved_batch(g - 1)
             touched = inbox.filter(F.col(BATCH_COLUMN) > F.lit(since)).select(*keys).distinct()
-            touched = sized_broadcast(touched, self.config.broadcast_max_rows)
-            self._touched = touched
-            inbox = inbox.join(touched, keys, "left_semi")
-            baseline = baseline.join(touched, keys, "left_semi")
-            carried = previous.join(touched, keys, "left_anti")
-            previous = previous.join(touched, keys, "left_semi")
+            touched = materialize(touched, self._versioned("touched", g))
+            n_touched = touched.count()
+            # Narrowing pays off only when a minority of positions moved.
+            if n_touched <= self.incremental_share * baseline.count():
+                if n_touched <= self.config.broadcast_max_rows:
+                    touched = F.broadcast(touched)
+                self._touched = touched
+                inbox = inbox.join(touched, keys, "left_semi")
+                baseline = baseline.join(touched, keys, "left_semi")
+                carried = previous.join(touched, keys, "left_anti")
+                previous = previous.join(touched, keys, "left_semi")
         inbox = inbox.select(*CLEAN_COLUMNS, "_load_id")
         if previous is None:
             current = inbox

@@ -119,3 +119,30 @@ def test_streaming_consumers_match_batch_results(spark):
     assert {k: v[0] for k, v in counts.items()} == by_reason
     distinct = {r["reject_reason"]: r["count"] for r in jobs.quarantine_events(spark, folder).groupBy("reject_reason").count().collect()}
     assert {k: v[1] for k, v in counts.items()} == distinct
+
+
+def test_incremental_restatement_touches_only_moved_positions(spark, workdir):
+    from shelfledger.operators import allocation, collisions, quality
+
+    p = InventoryPipeline(spark, workdir)
+    base = baseline_frame(spark, [("S1", "P1", 1, 0), ("S1", "P2", 0, 0), ("S1", "P3", 2, 0), ("S2", "P1", 0, 0)])
+    p.seed_baseline(base, base.drop("updated_at").limit(0))
+    load1 = [event("a", "S1", "P1", "POS", "SALE", 1, 1, load=1), event("b", "S1", "P2", "WEB", "SALE", 1, 1, load=1),
+             event("c", "S1", "P3", "APP", "SALE", 5, 1, load=1), event("d", "S2", "P1", "POS", "SALE", 1, 1, load=1)]
+    load2 = [event("e", "S1", "P1", "POS", "SALE", 1, 3, arrives=50, load=2)]
+    p.land(raw_frame(spark, load1))
+    p.refresh(1)
+    p.land(raw_frame(spark, load2))
+    p.refresh(2)
+    assert p._touched is not None
+    raw = raw_frame(spark, load1 + load2)
+    clean = quality.clean_by_load(quality.label_events(raw, base))
+    expected = allocation.allocate(clean, base)
+    cols = ["event_id", "resolution_status", "stock_before", "stock_after"]
+    assert sorted(tuple(r) for r in p.ledger().select(*cols).collect()) == sorted(
+        tuple(r) for r in expected.select(*cols).collect()
+    )
+    ccols = ["collision_id", "collision_type", "units_rejected", "accepted_channels", "rejected_channels"]
+    assert sorted(tuple(r) for r in p.collision_log().select(*ccols).collect()) == sorted(
+        tuple(r) for r in collisions.collision_log(expected).select(*ccols).collect()
+    )
