@@ -25,11 +25,12 @@ def seed_positions(baseline: DataFrame, seed: DataFrame, now=None) -> DataFrame:
     return baseline.select(*BASELINE_COLUMNS).unionByName(new.select(*BASELINE_COLUMNS))
 
 
-def check_positions(baseline: DataFrame) -> None:
+def check_positions(baseline: DataFrame) -> int:
     """Fail with a clear error on a repeated (store_id, product_id) or a null
     initial_stock or min_stock: either would double or crash allocation.
 
-    One pass: per-key counts, then a single summary row."""
+    One pass: per-key counts, then a single summary row. Returns the number
+    of positions."""
     flag = lambda cond: F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
     per_key = baseline.groupBy(*POSITION_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
@@ -41,6 +42,7 @@ def check_positions(baseline: DataFrame) -> None:
         F.max(F.when(F.col("n") > 1, F.struct("store_id", "product_id", "n"))).alias("example"),
         F.sum("null_initial").alias("initial"),
         F.sum("null_min").alias("minimum"),
+        F.count(F.lit(1)).alias("positions"),
     ).first()
     if summary["repeated"]:
         ex = summary["example"]
@@ -53,6 +55,7 @@ def check_positions(baseline: DataFrame) -> None:
             f"baseline has {summary['initial']} rows with null initial_stock and "
             f"{summary['minimum']} with null min_stock"
         )
+    return int(summary["positions"])
 
 
 def quality_report(baseline: DataFrame, seed: DataFrame) -> DataFrame:

@@ -34,15 +34,21 @@ DEDUP_ORDER = (
 DEDUP_CARRY = ("channel",)
 
 
-def label_events(raw: DataFrame, baseline: DataFrame, config: InventoryConfig = DEFAULT_CONFIG) -> DataFrame:
+def label_events(
+    raw: DataFrame, baseline: DataFrame, config: InventoryConfig = DEFAULT_CONFIG, positions: int | None = None
+) -> DataFrame:
     """Every raw row with ``reject_reason``: the first rule it fails, or null.
 
     The (store, product) check is a left join against the baseline keys; the
     keys are unique, so the join cannot fan rows out. It is broadcast only
-    when the key count is under the configured bound.
+    when the key count (``positions`` if already known, else counted up to
+    the bound) is under the configured bound.
     """
     keys = baseline.select("store_id", "product_id").withColumn("_position_known", F.lit(True))
-    keys = sized_broadcast(keys, config.broadcast_max_rows)
+    if positions is None:
+        keys = sized_broadcast(keys, config.broadcast_max_rows)
+    elif positions <= config.broadcast_max_rows:
+        keys = F.broadcast(keys)
     joined = raw.join(keys, ["store_id", "product_id"], "left")
     return joined.withColumn(
         "reject_reason", reject_reason("_position_known", config.channel_priority)

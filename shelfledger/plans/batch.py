@@ -48,6 +48,7 @@ class InventoryBatch:
     config: InventoryConfig = DEFAULT_CONFIG
     now: object = None
     scratch: str | None = None
+    positions: int | None = field(default=None, init=False)
     _anchor: object = field(default=None, init=False, repr=False)
 
     def __post_init__(self):
@@ -74,13 +75,14 @@ class InventoryBatch:
     def baseline(self) -> DataFrame:
         """Baseline B: the baseline after the insert-only seed merge, checked."""
         merged = seed_positions(self.baseline_table, self.seed, now=self.now)
-        check_positions(merged)
+        self.positions = check_positions(merged)
         return materialize(merged, f"{self.scratch}/baseline")
 
     @cached_property
     def labelled(self) -> DataFrame:
         """Every raw row with its reject reason (null when valid)."""
-        return quality.label_events(self.raw, self.baseline, self.config)
+        baseline = self.baseline
+        return quality.label_events(self.raw, baseline, self.config, positions=self.positions)
 
     @cached_property
     def clean(self) -> DataFrame:
