@@ -70,6 +70,7 @@ class InventoryPipeline:
     incremental_share: float = 0.5
     _generation: int | None = field(default=None, init=False, repr=False)
     _touched: DataFrame | None = field(default=None, init=False, repr=False)
+    _positions: int | None = field(default=None, init=False, repr=False)
 
     # ---- folders ---------------------------------------------------------
 
@@ -84,6 +85,7 @@ class InventoryPipeline:
             quarantine=self.path("quarantine"),
             checkpoint=self.path("_checkpoints", "ingest"),
             baseline=self.path("baseline"),
+            positions=self._positions,
         )
 
     def _versioned(self, name: str, g: int) -> str:
@@ -150,7 +152,7 @@ class InventoryPipeline:
         """Merge the seed into the baseline (insert-only), fail on a repeated
         key or null stock, and write baseline B."""
         merged = seed_positions(baseline, seed, now=self.now)
-        check_positions(merged)
+        self._positions = check_positions(merged)
         merged.write.mode("overwrite").parquet(self.path("baseline"))
         self._init_state()
         return self.baseline()

@@ -79,6 +79,7 @@ class IngestTables:
     quarantine: str
     checkpoint: str
     baseline: str
+    positions: int | None = None
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -116,7 +117,7 @@ def ingest_batch(
         return
     spark = batch.sparkSession
     baseline = spark.read.parquet(tables.baseline)
-    labelled = quality.label_events(batch, baseline, config).persist()
+    labelled = quality.label_events(batch, baseline, config, positions=tables.positions).persist()
     try:
         earlier_clean = read_clean(spark, tables.clean).filter(F.col(BATCH_COLUMN) < batch_id)
         candidates = quality.clean_by_load(labelled, config, now=now)
