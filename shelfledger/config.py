@@ -63,6 +63,8 @@ class InventoryConfig:
     critical_hours / warning_hours: stock-out horizons of the alert levels.
     broadcast_max_rows: largest dimension (baseline keys) that is broadcast;
         above it the join shuffles and adaptive execution handles skew.
+    busy_position_rows: a position with more events than this is walked in
+        parallel chunks of about ``chunk_rows`` events instead of one task.
     """
 
     channel_priority: Mapping[str, int] = field(default_factory=lambda: DEFAULT_CHANNEL_PRIORITY)
@@ -71,6 +73,8 @@ class InventoryConfig:
     critical_hours: int = 24
     warning_hours: int = 72
     broadcast_max_rows: int = 2_000_000
+    busy_position_rows: int = 2_000_000
+    chunk_rows: int = 500_000
 
     @property
     def channels_by_priority(self) -> tuple[str, ...]:

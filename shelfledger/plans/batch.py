@@ -106,7 +106,10 @@ class InventoryBatch:
     @cached_property
     def ledger(self) -> DataFrame:
         """Every clean event resolved against its position's stock."""
-        return materialize(allocation.allocate(self.clean, self.baseline), f"{self.scratch}/ledger")
+        ledger = allocation.allocate(
+            self.clean, self.baseline, busy_rows=self.config.busy_position_rows, chunk_rows=self.config.chunk_rows
+        )
+        return materialize(ledger, f"{self.scratch}/ledger")
 
     @cached_property
     def collisions(self) -> DataFrame:

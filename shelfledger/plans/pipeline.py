@@ -217,7 +217,9 @@ class InventoryPipeline:
             )
         staged_path = self._versioned("staging", g)
         fold_input = inbox.select(*allocation.FOLD_COLUMNS)
-        allocation.allocate(fold_input, baseline).select("event_id", *RESULT_COLUMNS).write.mode(
+        allocation.allocate(
+            fold_input, baseline, busy_rows=self.config.busy_position_rows, chunk_rows=self.config.chunk_rows
+        ).select("event_id", *RESULT_COLUMNS).write.mode(
             "overwrite"
         ).parquet(staged_path)
         staged = self.spark.read.parquet(staged_path)

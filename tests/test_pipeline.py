@@ -146,3 +146,24 @@ def test_incremental_restatement_touches_only_moved_positions(spark, workdir):
     assert sorted(tuple(r) for r in p.collision_log().select(*ccols).collect()) == sorted(
         tuple(r) for r in collisions.collision_log(expected).select(*ccols).collect()
     )
+
+
+def test_split_walk_inside_the_pipeline_matches_single_walks(spark, workdir):
+    from shelfledger.config import InventoryConfig
+
+    folder = data_folder("sf0.001")
+    plain = InventoryBatch(spark, folder)
+    tight = InventoryConfig(busy_position_rows=100, chunk_rows=40)
+    p = InventoryPipeline(spark, workdir, config=tight)
+    p.seed_baseline(plain.baseline_table, plain.seed)
+    p.run_loads(plain.raw.filter(F.col("_load_id") <= 2))
+    split = InventoryBatch(spark, folder, config=tight)
+    cols = ["event_id", "resolution_status", "stock_before", "stock_after"]
+    assert split.ledger.select(*cols).exceptAll(plain.ledger.select(*cols)).count() == 0
+    assert plain.ledger.count() == split.ledger.count()
+    early = plain.raw.filter(F.col("_load_id") <= 2)
+    from shelfledger.operators import allocation, quality
+
+    expected = allocation.allocate(quality.clean_by_load(quality.label_events(early, plain.baseline)), plain.baseline)
+    assert p.ledger().select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert p.ledger().count() == expected.count()
