@@ -280,14 +280,19 @@ def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows
     )
     try:
         starts = _chunk_starts(segments, openings, None)
+        ends: dict = {}
+        dirty = None
         for rounds in range(1, len(segments) + 2):
-            walked = ordered.mapInArrow(
+            # Only chunks whose opening changed need walking again.
+            source = ordered if dirty is None else ordered.filter(F.col("_chunk").isin(sorted(dirty)))
+            walked = source.mapInArrow(
                 _fold_kernel(ordered.columns, starts=starts, summary_only=True), _SEGMENT_SCHEMA
             ).collect()
-            ends = {(r["_chunk"], r["store_id"], r["product_id"]): r["closing"] for r in walked}
+            ends.update({(r["_chunk"], r["store_id"], r["product_id"]): r["closing"] for r in walked})
             following = _chunk_starts(segments, openings, ends)
             if following == starts:
                 break
+            dirty = {key[0] for key, value in following.items() if starts.get(key) != value}
             starts = following
         log.info("split walk of %d chunk pieces settled in %d rounds", len(segments), rounds)
         result = ordered.mapInArrow(_fold_kernel(ordered.columns, starts=starts), _output_schema(events, carried))
