@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.llm.jaccard import near_duplicate_classes
 from shelfledger.llm.lines import dedup_lines
 from shelfledger.llm.mixing import mix_plan, with_draws, with_taken
 from shelfledger.llm.packing import pack_documents
 from shelfledger.llm.rules import judge
 from shelfledger.llm.secrets import scan_secrets
+from shelfledger.llm.substrings import remove_repeated_passages
 from shelfledger.sources.tables import materialize, scratch_folder
 
 
@@ -48,3 +50,14 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def length_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The padded batch and slot of every piece of every document."""
     return pack_documents(_documents(spark, folder).select("doc_id", "text"))
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Words left of each document without passages that earlier documents hold."""
+    kept = remove_repeated_passages(_documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def ngram_jaccard(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near-duplicates of each document."""
+    return near_duplicate_classes(_documents(spark, folder).select("doc_id", "text"))
