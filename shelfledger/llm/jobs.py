@@ -8,15 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.llm.classifier import fit, held_out, labelled_sample, with_quality
 from shelfledger.llm.jaccard import near_duplicate_classes
 from shelfledger.llm.lines import dedup_lines
 from shelfledger.llm.mixing import mix_plan, with_draws, with_taken
+from shelfledger.llm.neighbours import nearest
 from shelfledger.llm.packing import pack_documents
+from shelfledger.llm.pages import extract_main_text
 from shelfledger.llm.rules import judge
 from shelfledger.llm.secrets import scan_secrets
 from shelfledger.llm.substrings import remove_repeated_passages
 from shelfledger.sources.tables import materialize, scratch_folder
 
+#: Probability of being good from which a document counts as good.
+GOOD = 0.3
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -61,3 +67,23 @@ def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def ngram_jaccard(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicates of each document."""
     return near_duplicate_classes(_documents(spark, folder).select("doc_id", "text"))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 nearest embeddings by cosine for every fiftieth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels that aren't held out."""
+    docs = _documents(spark, folder).select("doc_id", "text")
+    model = fit(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet")))
+    predicted = (F.col("score") >= GOOD).cast("int").alias("predicted")
+    return with_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return extract_main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
