@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,8 +36,10 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType, below: in
     full = T.StructType(schema.fields + [T.StructField(VERSION, T.LongType())])
     try:
         table = spark.read.schema(full).parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":  # nothing is written yet
+            return None
+        raise
     if below is not None:
         table = table.filter(F.col(VERSION) < below)
     latest = table.agg(F.max(VERSION)).first()[0]
@@ -66,29 +69,36 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("sale_events", T.LongType()),
     T.StructField("units_requested", T.LongType()),
 ])
+#: With each version: the newest ingest batch that it holds.
+THROUGH = T.StructField("_through", T.LongType())
 
 
 def run_hourly_channel_sales(spark: SparkSession, clean_path: str, target: str, checkpoint: str) -> None:
-    """Add each micro-batch of new clean sales to its hourly cells."""
+    """Add each micro-batch of new clean sales to its hourly cells.
+
+    An ingest batch that is retried writes the same rows to new files, which the
+    stream delivers again; rows of ingest batches already counted are left out.
+    """
     keys = ["store_id", "channel", "hour_start"]
+    schema = T.StructType([*HOURLY_SCHEMA.fields, THROUGH])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        previous = read_version(batch.sparkSession, target, schema, below=batch_id)
+        through = previous.agg(F.max(THROUGH.name)).first()[0] if previous is not None else None
+        if through is not None:
+            batch = batch.filter(F.col(BATCH_COLUMN) > through)
+        newest = batch.agg(F.max(BATCH_COLUMN)).first()[0]
+        if newest is None:
             return
         sales = batch.filter(F.col("event_type") == F.lit(SALE)).withColumn("hour_start", utc_hour("event_time"))
-        delta = sales.groupBy(*keys).agg(
-            F.count(F.lit(1)).cast("bigint").alias("sale_events"),
-            F.sum(F.col("quantity").cast("bigint")).alias("units_requested"),
+        merged = sales.select(*keys, F.lit(1).cast("bigint").alias("sale_events"), F.col("quantity").cast("bigint").alias("units_requested"))
+        if previous is not None:
+            merged = merged.unionByName(previous.drop(THROUGH.name))
+        merged = merged.groupBy(*keys).agg(
+            F.sum("sale_events").cast("bigint").alias("sale_events"),
+            F.sum("units_requested").cast("bigint").alias("units_requested"),
         )
-        previous = read_version(batch.sparkSession, target, HOURLY_SCHEMA, below=batch_id)
-        if previous is None:
-            merged = delta
-        else:
-            merged = previous.unionByName(delta).groupBy(*keys).agg(
-                F.sum("sale_events").cast("bigint").alias("sale_events"),
-                F.sum("units_requested").cast("bigint").alias("units_requested"),
-            )
-        _write_version(merged.select(*HOURLY_SCHEMA.fieldNames()), target, batch_id)
+        _write_version(merged.withColumn(THROUGH.name, F.lit(newest)), target, batch_id)
 
     _run(spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_path), handle, checkpoint)
 
@@ -153,7 +163,9 @@ def run_stock_levels(
                 F.lit(0).cast("bigint").alias("units_rejected"),
             )
         touched = batch.select(*keys).distinct()
-        history = read_clean(session, clean_path).filter(F.col(BATCH_COLUMN) <= batch_id).join(
+        # Ingest numbers its batches independently of this stream's.
+        newest = batch.agg(F.max(BATCH_COLUMN)).first()[0]
+        history = read_clean(session, clean_path).filter(F.col(BATCH_COLUMN) <= newest).join(
             touched, keys, "left_semi"
         )
         positions = baseline.join(touched, keys, "left_semi")
