@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from shelfledger.llm.hashing import hashed_words, slices
@@ -150,7 +151,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     windows = materialize(windows, scratch_folder(spark, "passage-windows"))
     held = windows.groupBy("window").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
     single = windows.join(held.filter("first_doc < last_doc"), "window").filter("doc_id > first_doc")
-    ranges = straight.union(copies).union(single.select("doc_id", "text_key", "first", F.col("first").alias("last")))
+    # Neighbouring windows become one range: along a run, position less rank stays the same.
+    rank = F.dense_rank().over(W.partitionBy("doc_id", "text_key").orderBy("first"))
+    runs = single.withColumn("run", F.col("first") - rank).groupBy("doc_id", "text_key", "run")
+    runs = runs.agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
+    ranges = straight.union(copies).union(runs)
     return materialize(ranges, scratch_folder(spark, "passage-ranges"))
 
 
