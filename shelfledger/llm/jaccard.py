@@ -12,7 +12,8 @@ quote from bringing them all together. Candidates come in two steps:
 1. Each document is compared with the earlier one that heads most of its
    digests. This already joins most copies to their class.
 2. Documents that share a digest but are still in different classes meet in
-   signature trees. A node holds the combined bitmap of its documents' sketches
+   signature trees. First each is only compared with its closest document of
+   another class, as long as that joins classes, then with all that remain. A node holds the combined bitmap of its documents' sketches
    and their range of sizes, and two trees are walked together, skipping pairs
    of nodes whose largest possible overlap is too small.
 
@@ -152,8 +153,9 @@ class SignatureTree:
             yield slice(a * self.LEAF, (a + 1) * self.LEAF), slice(b * self.LEAF, (b + 1) * self.LEAF)
 
 
-def apart_but_close(group: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs between different classes of one group.
+def apart_but_close(group: pd.DataFrame, closest_only: bool = False) -> pd.DataFrame:
+    """Candidate pairs between different classes of one group, or only the
+    closest one of each document.
 
     With two parts in the group only pairs between the parts are wanted. Every
     bit that only one of two sets has stands for a shingle that they don't
@@ -168,13 +170,23 @@ def apart_but_close(group: pd.DataFrame) -> pd.DataFrame:
         columns.append((side["doc_id"].to_numpy(), side["component"].to_numpy(), side["n_shingles"].to_numpy(), bits))
     (a_id, a_class, a_size, a_bits), (b_id, b_class, b_size, b_bits) = columns
     x, y = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    least, nearest = np.full(len(a_id), np.inf), np.zeros(len(a_id), dtype=np.int64)
     for left, right in trees[0].near_leaves(trees[-1]):
         i, j = trees[0].order[left][:, None], trees[-1].order[right][None, :]
         differing = np.bitwise_count(a_bits[i] ^ b_bits[j]).sum(axis=2, dtype=np.int64)
         close = (7 * differing <= a_size[i] + b_size[j]) & (a_class[i] != b_class[j])
-        at = np.nonzero(close & (a_id[i] < b_id[j]) if len(sides) == 1 else close)
+        close = close & (a_id[i] < b_id[j]) if len(sides) == 1 else close
+        if closest_only:
+            share = np.where(close, differing / (a_size[i] + b_size[j]), np.inf)
+            best, rows = share.argmin(axis=1), i[:, 0]
+            better = share.min(axis=1) < least[rows]
+            least[rows[better]], nearest[rows[better]] = share.min(axis=1)[better], b_id[j[0, best[better]]]
+            continue
+        at = np.nonzero(close)
         x.append(a_id[i[at[0], 0]])
         y.append(b_id[j[0, at[1]]])
+    x.append(a_id[least < np.inf])
+    y.append(nearest[least < np.inf])
     return pd.DataFrame({"x": np.concatenate(x), "y": np.concatenate(y)})
 
 
@@ -207,20 +219,23 @@ def _pairs_of_few(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.filter(sizes_fit & alike).select("x", "y")
 
 
-def candidates_apart(shared: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a digest and may link, but are in different classes so far."""
+def candidates_apart(shared: DataFrame, sketches: DataFrame, classes: DataFrame, closest_only: bool = False) -> DataFrame:
+    """Pairs that share a digest and may link, but are in different classes so
+    far; with ``closest_only``, one for each document in a crowded digest."""
     component = F.coalesce("component", "doc_id").alias("component")
     placed = shared.join(classes, "doc_id", "left").select("digest_key", "doc_id", component)
     mixed = placed.groupBy("digest_key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     members = placed.join(mixed.filter("low < high").select("digest_key", "n"), "digest_key")
     members = materialize(members, scratch_folder(shared.sparkSession, "mixed-digests"))
-    few = _pairs_of_few(members.filter(F.col("n") <= FEW), sketches)
     many = members.filter(F.col("n") > FEW).join(sketches.select("doc_id", "n_shingles", "sketch", "bitmap"), "doc_id")
     n_parts = F.ceil(F.col("n") / TREE_ROWS)
     many = many.withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts))
     many = many.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)))
     groups = many.withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other"))
-    return few.union(groups.groupBy("digest_key", "one", "two").applyInPandas(apart_but_close, "x long, y long")).distinct()
+    pairs = groups.groupBy("digest_key", "one", "two").applyInPandas(lambda g: apart_but_close(g, closest_only), "x long, y long")
+    if not closest_only:
+        pairs = pairs.union(_pairs_of_few(members.filter(F.col("n") <= FEW), sketches))
+    return pairs.distinct()
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -243,8 +258,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     votes = shared.filter("head < doc_id").groupBy("doc_id", "head").count()
     best = votes.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("head"))).alias("best"))
     links = verified(best.select(F.col("doc_id").alias("x"), (-F.col("best")["col2"]).alias("y")), texts)
-    pairs = candidates_apart(shared, heads, components(links))
-    classes = components(links.union(verified(pairs, texts)))
+    classes, joined = components(links), True
+    while joined:
+        more = verified(candidates_apart(shared, heads, classes, closest_only=True), texts)
+        joined = not more.isEmpty()
+        if joined:
+            links = links.union(more)
+            classes = components(links)
+    classes = components(links.union(verified(candidates_apart(shared, heads, classes), texts)))
 
     merged = heads.join(classes, "doc_id", "left").select(*same_set, F.coalesce("component", "doc_id").alias("component"))
     return sketches.join(merged, same_set, "left").select(
