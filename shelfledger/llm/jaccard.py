@@ -7,14 +7,17 @@ Every document keeps its ``SKETCH`` smallest shingle digests. Of two linked
 documents at least a third of these coincide, except with a chance below one
 in ten million, so linked documents share a digest even without their most
 frequent ones; these are left out, which keeps passages that many documents
-quote from bringing them all together. Candidates come in two steps:
+quote from bringing them all together. Candidates come in three steps:
 
 1. Each document is compared with the earlier one that heads most of its
    digests. This already joins most copies to their class.
 2. Documents that share a digest but are still in different classes meet in
    signature trees. A node holds the combined bitmap of its documents' sketches
    and their range of sizes, and two trees are walked together, skipping pairs
-   of nodes whose largest possible overlap is too small.
+   of nodes whose largest possible overlap is too small. Of the pairs found in
+   a crowded tree, the closest ones that connect its classes are enough.
+3. Where such a pair turned out not to link, the trees are walked again for all
+   pairs between the classes that are still apart.
 
 All candidates are verified on their whole shingle sets. Documents with the
 same set are merged first, and pairs inside a class are never searched again,
@@ -53,6 +56,8 @@ TREE_ROWS = 4096
 FEW = 32
 #: Document ids up to which a set of them is broadcast.
 BROADCAST_ROWS = 2_000_000
+#: Pairs that a tree search holds before it reduces them to the connecting ones.
+HELD_PAIRS = 1_000_000
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -152,8 +157,34 @@ class SignatureTree:
             yield slice(a * self.LEAF, (a + 1) * self.LEAF), slice(b * self.LEAF, (b + 1) * self.LEAF)
 
 
-def apart_but_close(group: pd.DataFrame) -> pd.DataFrame:
-    """Candidate pairs between different classes of one group.
+def connecting(pairs: pd.DataFrame) -> pd.DataFrame:
+    """The pairs with the fewest differing bits that connect all classes which
+    ``pairs`` connects (a minimum spanning forest, by Boruvka's rounds)."""
+    pairs = pairs.sort_values(["differing", "x", "y"], ignore_index=True)
+    names, ends = np.unique(pairs[["x_class", "y_class"]].to_numpy(), return_inverse=True)
+    ends = ends.reshape(-1, 2)
+    tree, row, kept = np.arange(len(names)), np.arange(len(pairs)), []
+    while True:
+        joined = tree[ends[row]]
+        row, joined = row[joined[:, 0] != joined[:, 1]], joined[joined[:, 0] != joined[:, 1]]
+        if not len(row):
+            return pairs.iloc[np.unique(np.concatenate([*kept, row]))]
+        nearest = np.full(len(names), len(row))
+        np.minimum.at(nearest, joined.ravel(), np.repeat(np.arange(len(row)), 2))
+        moving = np.flatnonzero(nearest < len(row))
+        kept.append(row[nearest[moving]])
+        towards = np.arange(len(names))
+        towards[moving] = joined[nearest[moving]].sum(axis=1) - moving
+        mutual = (towards[towards] == np.arange(len(names))) & (np.arange(len(names)) < towards)
+        towards[mutual] = np.flatnonzero(mutual)
+        while (towards != towards[towards]).any():
+            towards = towards[towards]
+        tree = towards[tree]
+
+
+def apart_but_close(group: pd.DataFrame, every: bool) -> pd.DataFrame:
+    """Candidate pairs between different classes of one group: ``every`` one, or
+    those that are enough to connect the classes.
 
     With two parts in the group only pairs between the parts are wanted. Every
     bit that only one of two sets has stands for a shingle that they don't
@@ -167,15 +198,20 @@ def apart_but_close(group: pd.DataFrame) -> pd.DataFrame:
         bits = np.frombuffer(b"".join(side["bitmap"]), dtype=np.uint64).reshape(len(side), -1)
         columns.append((side["doc_id"].to_numpy(), side["component"].to_numpy(), side["n_shingles"].to_numpy(), bits))
     (a_id, a_class, a_size, a_bits), (b_id, b_class, b_size, b_bits) = columns
-    x, y = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+    found, held = [pd.DataFrame({name: np.zeros(0, dtype=np.int64) for name in ("x", "y", "x_class", "y_class", "differing")})], 0
     for left, right in trees[0].near_leaves(trees[-1]):
         i, j = trees[0].order[left][:, None], trees[-1].order[right][None, :]
         differing = np.bitwise_count(a_bits[i] ^ b_bits[j]).sum(axis=2, dtype=np.int64)
         close = (7 * differing <= a_size[i] + b_size[j]) & (a_class[i] != b_class[j])
         at = np.nonzero(close & (a_id[i] < b_id[j]) if len(sides) == 1 else close)
-        x.append(a_id[i[at[0], 0]])
-        y.append(b_id[j[0, at[1]]])
-    return pd.DataFrame({"x": np.concatenate(x), "y": np.concatenate(y)})
+        x, y = i[at[0], 0], j[0, at[1]]
+        found.append(pd.DataFrame({"x": a_id[x], "y": b_id[y], "x_class": a_class[x], "y_class": b_class[y], "differing": differing[at]}))
+        held += len(x)
+        if held > HELD_PAIRS and not every:
+            found = [connecting(pd.concat(found))]
+            held = len(found[0])
+    pairs = pd.concat(found)
+    return (pairs if every else connecting(pairs))[["x", "y"]]
 
 
 def shared_digests(sketches: DataFrame) -> DataFrame:
@@ -197,6 +233,7 @@ def shared_digests(sketches: DataFrame) -> DataFrame:
 
 def _pairs_of_few(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Candidate pairs of digests that few documents share."""
+    members = members.filter(F.col("n") <= FEW)
     x = members.select("digest_key", F.col("doc_id").alias("x"), F.col("component").alias("x_class"))
     y = members.select("digest_key", F.col("doc_id").alias("y"), F.col("component").alias("y_class"))
     pairs = x.join(y, "digest_key").filter("x < y and x_class != y_class").select("x", "y").distinct()
@@ -207,20 +244,24 @@ def _pairs_of_few(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.filter(sizes_fit & alike).select("x", "y")
 
 
-def candidates_apart(shared: DataFrame, sketches: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs that share a digest and may link, but are in different classes so far."""
+def apart_members(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Documents of the digests that different classes share:
+    ``digest_key, n, doc_id, component``."""
     component = F.coalesce("component", "doc_id").alias("component")
     placed = shared.join(classes, "doc_id", "left").select("digest_key", "doc_id", component)
     mixed = placed.groupBy("digest_key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
     members = placed.join(mixed.filter("low < high").select("digest_key", "n"), "digest_key")
-    members = materialize(members, scratch_folder(shared.sparkSession, "mixed-digests"))
-    few = _pairs_of_few(members.filter(F.col("n") <= FEW), sketches)
+    return materialize(members, scratch_folder(shared.sparkSession, "mixed-digests"))
+
+
+def _pairs_of_many(members: DataFrame, sketches: DataFrame, every: bool) -> DataFrame:
+    """Candidate pairs of digests that many documents share, from signature trees."""
     many = members.filter(F.col("n") > FEW).join(sketches.select("doc_id", "n_shingles", "sketch", "bitmap"), "doc_id")
     n_parts = F.ceil(F.col("n") / TREE_ROWS)
     many = many.withColumn("part", F.pmod(F.xxhash64("doc_id"), n_parts))
     many = many.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1)))
     groups = many.withColumn("one", F.least("part", "other")).withColumn("two", F.greatest("part", "other"))
-    return few.union(groups.groupBy("digest_key", "one", "two").applyInPandas(apart_but_close, "x long, y long")).distinct()
+    return groups.groupBy("digest_key", "one", "two").applyInPandas(lambda group: apart_but_close(group, every), "x long, y long")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -243,8 +284,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     votes = shared.filter("head < doc_id").groupBy("doc_id", "head").count()
     best = votes.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("head"))).alias("best"))
     links = verified(best.select(F.col("doc_id").alias("x"), (-F.col("best")["col2"]).alias("y")), texts)
-    pairs = candidates_apart(shared, heads, components(links))
-    classes = components(links.union(verified(pairs, texts)))
+    members = apart_members(shared, components(links))
+    pairs = _pairs_of_few(members, heads).union(_pairs_of_many(members, heads, every=False))
+    links = links.union(verified(pairs.distinct(), texts))
+    members = apart_members(shared, components(links))
+    links = links.union(verified(_pairs_of_many(members, heads, every=True).distinct(), texts))
+    classes = components(links)
 
     merged = heads.join(classes, "doc_id", "left").select(*same_set, F.coalesce("component", "doc_id").alias("component"))
     return sketches.join(merged, same_set, "left").select(
