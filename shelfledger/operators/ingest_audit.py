@@ -12,8 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.config import REJECT_REASONS
+from shelfledger.operators.joins import sized_broadcast
 from shelfledger.operators.quality import DEDUP_ORDER
 from shelfledger.schemas import FINGERPRINT_COLUMNS, RAW_COLUMNS
+from shelfledger.sources.tables import materialize, scratch_folder
+
+#: Loads up to which their summary, one short row each, is broadcast to the events.
+MAX_BROADCAST_LOADS = 100_000
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, columns) -> F.Column:
@@ -154,7 +159,8 @@ def late_arrivals_by_load(labelled: DataFrame) -> DataFrame:
             _load_window().rowsBetween(Window.unboundedPreceding, -1)
         ).alias("frontier"),
     )
-    joined = valid.join(frontier, "_load_id")
+    frontier = materialize(frontier, scratch_folder(labelled.sparkSession, "load-frontier"))
+    joined = valid.join(sized_broadcast(frontier, MAX_BROADCAST_LOADS), "_load_id")
     late = F.col("event_time") < F.col("frontier")
     stats = joined.groupBy("_load_id", "frontier").agg(
         F.count(F.lit(1)).cast("bigint").alias("valid_rows"),
@@ -288,22 +294,19 @@ def raw_row_outcome(labelled_with_id: DataFrame, ledger: DataFrame, priority: F.
         F.col("_k._load_id").alias("_kept_load"),
     )
     status = ledger.select("event_id", F.col("resolution_status").alias("_status"))
-    out = (
-        rows.join(rep_reject, "_rid", "left")
-        .join(rep_clean, "event_id", "left")
-        .join(status, "event_id", "left")
+    # Rejected rows, the few, are matched by row; only valid ones, which all have an id, meet by event id.
+    quarantined = rejected.join(rep_reject, "_rid", "left").select(
+        *RAW_COLUMNS,
+        F.when(F.col("_is_rep_reject"), F.lit("QUARANTINED")).otherwise(F.lit("QUARANTINE_REPEAT")).alias("outcome"),
+        F.lit(None).cast("string").alias("final_status"),
     )
-    is_valid = F.col("reject_reason").isNull()
-    kept = is_valid & (F.col("_rid") == F.col("_kept_rid"))
+    kept = F.col("_rid") == F.col("_kept_rid")
     outcome = (
-        F.when(~is_valid & F.coalesce(F.col("_is_rep_reject"), F.lit(False)), F.lit("QUARANTINED"))
-        .when(~is_valid, F.lit("QUARANTINE_REPEAT"))
-        .when(kept, F.lit("KEPT"))
+        F.when(kept, F.lit("KEPT"))
         .when(F.col("_load_id") == F.col("_kept_load"), F.lit("DUPLICATE_IN_LOAD"))
         .otherwise(F.lit("ALREADY_INGESTED"))
     )
-    return out.select(
-        *RAW_COLUMNS,
-        outcome.alias("outcome"),
-        F.when(kept, F.col("_status")).alias("final_status"),
+    ingested = valid.join(rep_clean, "event_id").join(status, "event_id", "left").select(
+        *RAW_COLUMNS, outcome.alias("outcome"), F.when(kept, F.col("_status")).alias("final_status")
     )
+    return ingested.unionByName(quarantined)

@@ -9,6 +9,7 @@ named by ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from shelfledger.operators.baseline import quality_report
 from shelfledger.plans.batch import InventoryBatch
 from shelfledger.schemas import RAW_COLUMNS
 from shelfledger.sources import market
-from shelfledger.sources.tables import materialize
+from shelfledger.sources.tables import materialize, replace_table, shared_root
 
 TRACED_PRODUCT = "P00042"
 
@@ -29,6 +30,17 @@ def _batch(spark: SparkSession, folder: str) -> InventoryBatch:
     return InventoryBatch(spark, folder)
 
 
+def table_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the maintained table ``name`` of a data folder is kept: under the
+    shared folder, apart from those of other data folders."""
+    owner = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/shelfledger/tables/{owner}/{name}"
+
+
+def _replaced(batch: InventoryBatch, name: str, rows: DataFrame) -> DataFrame:
+    return replace_table(rows, table_root(batch.spark, batch.folder, name))
+
+
 # --- baseline -------------------------------------------------------------
 
 def seed_baseline(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +67,9 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct rejected delivery once, first arrival kept."""
-    return _batch(spark, folder).quarantine.drop("_load_id")
+    """Write the quarantine table: each distinct rejected delivery once, first arrival kept."""
+    b = _batch(spark, folder)
+    return _replaced(b, "quarantine", b.quarantine.drop("_load_id"))
 
 
 # --- allocation and ledger ------------------------------------------------
@@ -74,20 +87,23 @@ def product_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def collision_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Positions and windows where a sale was refused for lack of stock."""
-    return _batch(spark, folder).collisions
+    """Write the log of positions and windows where a sale was refused for lack of stock."""
+    b = _batch(spark, folder)
+    return _replaced(b, "collision_log", b.collisions)
 
 
 # --- gold -----------------------------------------------------------------
 
 def inventory_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    """Current stock per baseline position, by store then product."""
-    return _batch(spark, folder).inventory.orderBy("store_id", "product_id")
+    """Replace the inventory table: current stock per baseline position, by store then product."""
+    b = _batch(spark, folder)
+    return _replaced(b, "inventory_by_store", b.inventory).orderBy("store_id", "product_id")
 
 
 def sales_by_channel(spark: SparkSession, folder: str) -> DataFrame:
-    """Units sold, refused and sale attempts per store and channel."""
-    return _batch(spark, folder).channel_sales
+    """Replace the channel sales table: units sold, refused and sale attempts per store and channel."""
+    b = _batch(spark, folder)
+    return _replaced(b, "sales_by_channel", b.channel_sales)
 
 
 def sales_velocity(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +112,10 @@ def sales_velocity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stock_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Hours of stock left and alert level per position."""
-    return _batch(spark, folder).alerts
+    """Replace the inventory table, then the alerts table: hours of stock left and alert level per position."""
+    b = _batch(spark, folder)
+    b.inventory = _replaced(b, "inventory_by_store", b.inventory)
+    return _replaced(b, "stock_alerts", b.alerts)
 
 
 # --- dashboard ------------------------------------------------------------
@@ -331,7 +349,7 @@ def ledger_continuity_audit(spark: SparkSession, folder: str) -> DataFrame:
 def external_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Parse market price files into the market reference table (replaced)."""
     b = _batch(spark, folder)
-    return market.ingest_market_files(b.market_lines, f"{b.scratch}/market_reference")
+    return market.ingest_market_files(b.market_lines, table_root(spark, folder, "market_reference"))
 
 
 def market_lines_rejected(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,3 +359,9 @@ def market_lines_rejected(spark: SparkSession, folder: str) -> DataFrame:
 def market_price_summary(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
     return market.price_summary(market.parse_market_lines(b.market_lines))
+
+
+def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's current stock at the latest observed market price of each product."""
+    b = _batch(spark, folder)
+    return market.stock_value_by_store(b.inventory, market.parse_market_lines(b.market_lines))

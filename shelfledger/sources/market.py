@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import run_time
+from shelfledger.sources.tables import replace_table
 
 MARKET_SOURCE = "market_reference"
 
@@ -59,14 +60,16 @@ def parse_market_lines(lines: DataFrame, doi: str | None = None, now=None) -> Da
     """Typed market price rows with lineage, one per non-blank data line.
 
     Repeated lines give repeated rows. Missing trailing fields and empty
-    fields are null; texts stay untrimmed.
+    fields are null, and so are prices in any form but digits with a decimal
+    comma; texts stay untrimmed.
     """
     body = _body(lines).withColumn("_fields", _split(F.col("line")))
     text = {name: _field(name) for name in MARKET_FIELDS}
     typed = {}
     for name in MARKET_FIELDS:
         if name in DECIMAL_FIELDS:
-            typed[name] = F.translate(text[name], ",", ".").try_cast("double")
+            number = F.when(text[name].rlike(DECIMAL_COMMA_PATTERN), F.translate(text[name], ",", "."))
+            typed[name] = number.try_cast("double")
         elif name in INTEGER_FIELDS:
             typed[name] = text[name].try_cast("bigint")
         else:
@@ -112,9 +115,31 @@ def reject_market_lines(lines: DataFrame) -> DataFrame:
 
 def ingest_market_files(lines: DataFrame, target_path: str, doi: str | None = None, now=None) -> DataFrame:
     """Parse market price lines and replace the market reference table."""
-    parsed = parse_market_lines(lines, doi=doi, now=now)
-    parsed.write.mode("overwrite").parquet(target_path)
-    return lines.sparkSession.read.parquet(target_path)
+    return replace_table(parse_market_lines(lines, doi=doi, now=now), target_path)
+
+
+def _product_code(column: str) -> F.Column:
+    """A product code upper-cased, without surrounding white space."""
+    return F.upper(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
+
+
+def stock_value_by_store(inventory: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Each store's stock at the latest observed market price of each product.
+
+    The row observed last counts, then the one of the last file and line.
+    Products without a price add to ``units_in_stock`` only.
+    """
+    priced = parsed.filter("price is not null and product_ref is not null and observed_on is not null")
+    latest = priced.groupBy(_product_code("product_ref").alias("code")).agg(
+        F.max(F.struct("observed_on", "_file", "_line_no", "price"))["price"].alias("market_price")
+    )
+    stock = inventory.withColumn("code", _product_code("product_id")).join(latest, "code", "left")
+    valued = F.when(F.col("market_price").isNotNull(), F.col("current_stock"))
+    return stock.groupBy("store_id").agg(
+        F.sum("current_stock").alias("units_in_stock"),
+        F.coalesce(F.sum(valued), F.lit(0)).cast("bigint").alias("units_valued"),
+        F.coalesce(F.sum(valued * F.col("market_price")), F.lit(0.0)).alias("stock_value"),
+    )
 
 
 def price_summary(parsed: DataFrame) -> DataFrame:
@@ -123,9 +148,8 @@ def price_summary(parsed: DataFrame) -> DataFrame:
     Product codes compare upper-cased with surrounding white space removed;
     competitors compare exactly. Rows without a price or product are skipped.
     """
-    product = F.upper(F.regexp_replace(F.col("product_ref"), r"^\s+|\s+$", ""))
     rows = parsed.filter(F.col("price").isNotNull() & F.col("product_ref").isNotNull())
-    return rows.groupBy(product.alias("product_ref"), F.col("competitor")).agg(
+    return rows.groupBy(_product_code("product_ref").alias("product_ref"), F.col("competitor")).agg(
         F.count(F.lit(1)).cast("bigint").alias("observations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

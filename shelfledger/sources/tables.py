@@ -76,6 +76,26 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     writer.parquet(path)
 
 
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Make ``df`` the content of the table under ``root``, and read it back.
+
+    Every version has a folder of its own and counts from the moment its name is
+    added to the table's list of versions, so readers never see half a table and
+    a failed run leaves the previous version in place.
+    """
+    version = uuid.uuid4().hex
+    write_table(df, f"{root}/{version}")
+    entry = df.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("written_at"))
+    write_table(entry, f"{root}/versions", mode="append")
+    return current_table(df.sparkSession, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete version of a table kept by ``replace_table``."""
+    newest = spark.read.parquet(f"{root}/versions").orderBy(F.desc("written_at")).first()
+    return spark.read.parquet(f"{root}/{newest['version']}")
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting its lineage.
 

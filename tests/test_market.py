@@ -58,3 +58,18 @@ def test_price_summary_normalises_product_codes(spark):
     assert (shop["observations"], shop["min_price"], shop["max_price"], shop["avg_price"]) == (2, 10.0, 20.0, 15.0)
     assert shop["last_observed_on"] == "2025-06-05"
     assert summary[("P00042", "Other")]["observations"] == 1
+
+
+def test_stock_is_valued_at_the_latest_price(spark):
+    prices = market.parse_market_lines(lines(spark, [
+        ("a.csv", 1, HEADER),
+        ("a.csv", 2, "Norte;mug ;Shop;2,5;;2025-06-03;1"),
+        ("a.csv", 3, "Sur;MUG;Shop;9;;2025-06-01;1"),
+        ("a.csv", 4, "Sur;MUG;Shop;;4;2025-06-09;1"),
+        ("a.csv", 4, "Sur;MUG;Shop;;4;2025-06-09;1"),
+        ("a.csv", 5, "Sur;LAMP;Shop;7.5;;2025-06-09;1"),
+    ]))
+    stock = [("N1", "MUG", 4), ("N1", "LAMP", 6), ("N2", "LAMP", 1)]
+    inventory = spark.createDataFrame(stock, "store_id string, product_id string, current_stock bigint")
+    rows = {tuple(r) for r in market.stock_value_by_store(inventory, prices).collect()}
+    assert rows == {("N1", 10, 4, 10.0), ("N2", 1, 0, 0.0)}

@@ -1,4 +1,4 @@
-"""Business rules on small hand-built inputs: the golden scenario and one
+"""Business rules on small hand-built inputs: a scenario worked by hand and one
 case per rule, including the ones the original workflow never exercised."""
 
 from __future__ import annotations
@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shelfledger.config import InventoryConfig
-from shelfledger.operators import allocation, collisions, marts, quality, reports
+from shelfledger.operators import allocation, collisions, marts, quality, reports, sales
 from shelfledger.operators.baseline import BaselineError, check_positions, seed_positions
 from tests.helpers import baseline_frame, event, raw_frame
 
@@ -29,71 +29,65 @@ def outcomes(ledger):
     }
 
 
-GOLDEN_ROWS = [
-    event("L-0001", "S001", "P001", "POS", "SALE", 1, 5, arrives=6),
-    event("L-0001", "S001", "P001", "POS", "SALE", 1, 5, arrives=9),
-    event("L-0002", "S001", "P099", "WEB", "SALE", 1, 1),
-    event("L-0003", "S001", "P099", "APP", "SALE", 1, 2),
-    event("L-0004", "S001", "P099", "POS", "SALE", 1, 3),
-    event("L-0005", "S001", "P002", "POS", "SALE", 1, 1),
-    event("L-0006", "S001", "P002", "WEB", "SALE", 1, 2),
-    event("L-0007", "S002", "P003", "POS", "RESTOCK", 30, 8),
-    event("L-0008", "S001", "P001", "POS", "SALE", -3, 10),
-    event("L-0009", "S002", "P001", "KIOSK", "SALE", 1, 10),
-    event("L-0010", "S001", "P404", "WEB", "SALE", 1, 10),
-    event(None, "S001", "P002", "APP", "SALE", 1, 10),
-]
-GOLDEN_BASELINE = [
-    ("S001", "P001", 10, 5), ("S001", "P002", 7, 5), ("S001", "P099", 2, 1),
-    ("S002", "P001", 9, 5), ("S002", "P003", 4, 5),
+# A made-up morning in two shops: a contested mug, a restock in time, a sold-out rug.
+SHOP_ROWS = [
+    event("a1", "N1", "MUG", "APP", "SALE", 2, 21),
+    event("a2", "N1", "MUG", "POS", "SALE", 2, 27),
+    event("a3", "N1", "MUG", "WEB", "RESTOCK", 4, 44),
+    event("a4", "N1", "MUG", "WEB", "SALE", 1, 43),
+    event("a5", "N2", "LAMP", "WEB", "SALE", 5, 70),
+    event("a6", "N2", "RUG", "APP", "SALE", 5, 70),
+    event("a6", "N2", "RUG", "POS", "SALE", 5, 70, arrives=90),
+    event("b1", "N1", "LAMP", "POS", "SALE", 0, 80),
+    event("b2", "N2", "MUG", "POS", "SALE", 1, 80),
 ]
+SHOP_BASELINE = [("N1", "LAMP", 6, 2), ("N1", "MUG", 3, 1), ("N2", "LAMP", 20, 4), ("N2", "RUG", 5, 5)]
 
 
-def test_golden_scenario(spark):
-    labelled, clean, ledger, baseline = run(spark, GOLDEN_ROWS, GOLDEN_BASELINE)
-    got = outcomes(ledger)
-    assert got == {
-        "L-0001": ("ACCEPTED", 10, 9),
-        "L-0002": ("REJECTED_NO_STOCK", 0, 0),
-        "L-0003": ("ACCEPTED", 1, 0),
-        "L-0004": ("ACCEPTED", 2, 1),
-        "L-0005": ("ACCEPTED", 7, 6),
-        "L-0006": ("ACCEPTED", 6, 5),
-        "L-0007": ("ACCEPTED", 4, 34),
+def test_two_shops_worked_by_hand(spark):
+    labelled, clean, ledger, baseline = run(spark, SHOP_ROWS, SHOP_BASELINE)
+    assert outcomes(ledger) == {
+        "a1": ("REJECTED_NO_STOCK", 1, 1), "a2": ("ACCEPTED", 3, 1), "a3": ("ACCEPTED", 1, 5),
+        "a4": ("ACCEPTED", 5, 4), "a5": ("ACCEPTED", 20, 15), "a6": ("ACCEPTED", 5, 0),
     }
-    quarantine = quality.quarantine_table(labelled)
-    reasons = sorted(r["reject_reason"] for r in quarantine.collect())
-    assert reasons == ["INVALID_CHANNEL", "INVALID_QUANTITY", "NULL_EVENT_ID", "UNKNOWN_PRODUCT_STORE"]
+    reasons = {r["event_id"]: r["reject_reason"] for r in quality.quarantine_table(labelled).collect()}
+    assert reasons == {"b1": "INVALID_QUANTITY", "b2": "UNKNOWN_PRODUCT_STORE"}
 
-    log = collisions.collision_log(ledger).collect()
-    assert len(log) == 1
-    c = log[0]
-    assert c["collision_id"] == "S001|P099|1704067200"
-    assert (c["collision_type"], c["channels_involved"], c["events_count"]) == ("STOCK_COLLISION", "POS,APP,WEB", 3)
-    assert (c["units_requested"], c["stock_available"], c["units_accepted"], c["units_rejected"]) == (3, 2, 2, 1)
-    assert (c["accepted_channels"], c["rejected_channels"]) == ("POS,APP", "WEB")
-
-    channel = {(r["store_id"], r["channel"]): (r["units_sold"], r["units_rejected"], r["sale_events"])
-               for r in marts.sales_by_channel(ledger).collect()}
+    (c,) = collisions.collision_log(ledger).drop("resolved_at", "window_start").collect()
+    assert tuple(c) == ("N1|MUG|1704067220", "N1", "MUG", "STOCK_COLLISION", "POS,APP", 2, 4, 3, 2, 2, "POS", "APP")
+
+    channel = {tuple(r)[:2]: tuple(r)[2:] for r in marts.sales_by_channel(ledger).collect()}
     assert channel == {
-        ("S001", "POS"): (3, 0, 3), ("S001", "APP"): (1, 0, 1), ("S001", "WEB"): (1, 1, 2), ("S002", "POS"): (0, 0, 0),
+        ("N1", "POS"): (2, 0, 1), ("N1", "APP"): (0, 2, 1), ("N1", "WEB"): (1, 0, 1),
+        ("N2", "WEB"): (5, 0, 1), ("N2", "POS"): (5, 0, 1),
     }
 
     inventory = marts.inventory_by_store(ledger, baseline)
+    columns = ("units_restocked", "units_sold", "units_rejected", "current_stock")
+    stock = {(r["store_id"], r["product_id"]): tuple(r[c] for c in columns) for r in inventory.collect()}
+    assert stock == {
+        ("N1", "LAMP"): (0, 0, 0, 6), ("N1", "MUG"): (4, 3, 2, 4), ("N2", "LAMP"): (0, 5, 0, 15), ("N2", "RUG"): (0, 5, 0, 0),
+    }
+    assert [tuple(r) for r in reports.stock_per_store(inventory).collect()] == [("Store N2", 15), ("Store N1", 10)]
+
+    sold = {tuple(r)[:2]: tuple(r)[2:] for r in sales.sell_through_by_position(inventory).collect()}
+    assert sold == {
+        ("N1", "LAMP"): (6, 0, 0.0), ("N1", "MUG"): (7, 3, 3 / 7), ("N2", "LAMP"): (20, 5, 0.25), ("N2", "RUG"): (5, 5, 1.0),
+    }
+
     velocity = marts.sales_velocity(ledger, baseline)
+    idle = sales.idle_stock_positions(inventory, velocity, ledger).collect()
+    assert [tuple(r) for r in idle] == [("N1", "LAMP", 6, None, None)]
+
     alerts = marts.stock_alerts(inventory, velocity)
-    rows = {(r["store_id"], r["product_id"]): r for r in alerts.collect()}
-    expected = {
-        ("S001", "P001"): (9, Decimal("0.042"), Decimal("216.0"), "OK"),
-        ("S001", "P002"): (5, Decimal("0.083"), Decimal("60.0"), "CRITICAL"),
-        ("S001", "P099"): (0, Decimal("0.083"), Decimal("0.0"), "OUT_OF_STOCK"),
-        ("S002", "P001"): (9, Decimal("0.000"), None, "OK"),
-        ("S002", "P003"): (34, Decimal("0.000"), None, "OK"),
+    columns = ("units_per_hour", "hours_to_stockout", "alert_level")
+    assert {(r["store_id"], r["product_id"]): tuple(r[c] for c in columns) for r in alerts.collect()} == {
+        ("N1", "LAMP"): (Decimal("0.000"), None, "OK"),
+        ("N1", "MUG"): (Decimal("0.125"), Decimal("32.0"), "WARNING"),
+        ("N2", "LAMP"): (Decimal("0.208"), Decimal("72.0"), "WARNING"),
+        ("N2", "RUG"): (Decimal("0.208"), Decimal("0.0"), "OUT_OF_STOCK"),
     }
-    got = {k: (r["current_stock"], r["units_per_hour"], r["hours_to_stockout"], r["alert_level"]) for k, r in rows.items()}
-    assert got == expected
-    kpis = reports.dashboard_kpis(inventory, alerts).first()
-    assert tuple(kpis) == (57, 1, 1, 0, 1)
+    assert tuple(reports.dashboard_kpis(inventory, alerts).first()) == (25, 1, 0, 2, 2)
 
 
 def test_first_failing_rule_wins(spark):
