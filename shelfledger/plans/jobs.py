@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import channel_priority
-from shelfledger.operators import audit, ingest_audit, reports, sales, sketches, timeline
+from shelfledger.operators import audit, ingest_audit, planning, reports, sales, sketches, timeline
 from shelfledger.operators import collisions as collisions_op
 from shelfledger.operators.baseline import quality_report
 from shelfledger.plans.batch import InventoryBatch
@@ -365,3 +365,17 @@ def stock_value_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's current stock at the latest observed market price of each product."""
     b = _batch(spark, folder)
     return market.stock_value_by_store(b.inventory, market.parse_market_lines(b.market_lines))
+
+
+# --- planning -------------------------------------------------------------
+
+def opening_stock_needed(spark: SparkSession, folder: str) -> DataFrame:
+    """The opening stock with which each position would have served every sale."""
+    b = _batch(spark, folder)
+    return planning.opening_stock_needed(b.clean, b.baseline, f"{b.scratch}/movement_slices")
+
+
+def alert_rounding_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact stock-out alerts beside those from a velocity rounded to six places."""
+    b = _batch(spark, folder)
+    return planning.alert_rounding_comparison(b.inventory, b.velocity)

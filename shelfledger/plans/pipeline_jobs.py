@@ -82,8 +82,11 @@ def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
             crashing = InventoryPipeline(spark, root, after_clean=stop)
             try:
                 crashing.ingest()
-            except Exception:
-                pass
+            except Exception as error:  # Spark wraps what a batch function raises
+                if StopAfterClean.__name__ not in str(error):
+                    raise
+            else:
+                raise RuntimeError("the ingest was to stop between its two writes, but ran through")
         InventoryPipeline(spark, root).ingest()
     return InventoryPipeline(spark, root).clean_inbox().select(*CLEAN_COLUMNS)
 
