@@ -137,11 +137,14 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
         (F.min("stretch") != F.max("stretch")).alias("branches"),
     )
+    # Written out first, so that the join reads both sides from plain shuffles and Spark can split a frequent k-mer.
     shared = shared.filter("first_doc < last_doc").select("kmer", "first_doc", "branches")
+    shared = materialize(shared, scratch_folder(spark, "repeated-kmers"))
     found = materialize(found.join(shared, "kmer"), scratch_folder(spark, "shared-kmers"))
     straight = found.filter("not branches and doc_id > first_doc").select("doc_id", "text_key", "first", "last")
     branching = found.filter("branches")
     earliest = branching.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("stretch_doc"))
+    earliest = materialize(earliest, scratch_folder(spark, "earliest-stretches"))
     branching = branching.drop("first_doc").join(earliest, ["kmer", "stretch"])
     branching = materialize(branching, scratch_folder(spark, "branching-kmers"))
     copies = branching.filter("doc_id > stretch_doc").select("doc_id", "text_key", "first", "last")
