@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Batch and slot of every piece of every document."""
+    """Batch, slot and text of every piece of every document."""
     return pack_documents(docs)
 
 

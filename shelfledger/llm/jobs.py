@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """The padded batch and slot of every piece of every document."""
+    """The padded batch, slot and text of every piece of every document."""
     return pack_documents(_documents(spark, folder).select("doc_id", "text"))
 
 
