@@ -161,7 +161,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def with_quality(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is good."""
+    """``docs`` with ``score``, the probability that the text is good, which replaces one of that name."""
+    docs = docs.drop("score")
     columns = docs.columns
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

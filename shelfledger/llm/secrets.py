@@ -131,6 +131,10 @@ def _listed(spans: Column) -> Column:
     )
 
 
+def _count_of_kind(spans: str, rank: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["rank"] == rank)).cast("long")
+
+
 def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """Per row of ``docs`` (``doc_id, text``): ``doc_id``, a count per strong
     kind (``n_assign, n_access, n_hex``), ``base_spans`` of these, and
@@ -146,10 +150,7 @@ def scan_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     span = F.struct("start", "rank", "end")
     per_text = linked(parts, scope).groupBy("doc_id", "text_key").agg(F.collect_list(span).alias("all"))
     strong = F.filter(F.coalesce("all", F.array().cast("array<struct<start:bigint,rank:int,end:bigint>>")), lambda s: s["rank"] < len(BASE_KINDS))
-    counts = [
-        F.size(F.filter("strong", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}")
-        for rank, kind in enumerate(BASE_KINDS)
-    ]
+    counts = [_count_of_kind("strong", rank).alias(f"n_{kind}") for rank, kind in enumerate(BASE_KINDS)]
     return (
         found.alias("f")
         .join(per_text.alias("p"), F.expr("f.doc_id <=> p.doc_id and f.text_key = p.text_key"), "left")
