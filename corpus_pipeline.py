@@ -21,16 +21,29 @@ from shelfledger.llm.packing import pack_documents
 from shelfledger.sources.tables import materialize, scratch_folder
 
 
+def _with_rest_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """``docs`` with all columns but the used ones in one, so that no name can clash."""
+    return docs.select(*used, F.struct(*[F.col(name) for name in docs.columns if name not in used]).alias("_rest"))
+
+
+def _with_columns_of(result: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, those set aside included. ``n_chars`` follows the text."""
+    columns = [F.col(name if name in result.columns else f"_rest.{name}").alias(name) for name in docs.columns]
+    return result.select(*columns).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the line classifier rejects."""
     model = fit(labelled_sample(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return with_quality(docs, model).filter(F.col("score") >= GOOD).drop("score")
+    scored = with_quality(_with_rest_aside(docs, "doc_id", "text"), model).filter(F.col("score") >= GOOD)
+    return _with_columns_of(scored.drop("score"), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out lines that an earlier document holds, and documents of which nothing is left."""
-    deduped = dedup_lines(docs).filter((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return deduped.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    deduped = dedup_lines(_with_rest_aside(docs, "doc_id", "text"))
+    some_left = (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return _with_columns_of(deduped.filter(some_left).select("doc_id", "text", "_rest"), docs)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +54,7 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    return mix_documents(docs)
+    return _with_columns_of(mix_documents(_with_rest_aside(docs, "doc_id", "source", "text")), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
