@@ -8,11 +8,13 @@ nothing else:
     clean/_batch=N/           clean events inserted by micro-batch N
     quarantine/_batch=N/      rejects inserted by micro-batch N
     _checkpoints/ingest/      stream progress
-    ledger/g=N/               the clean table restated by refresh N
+    ledger/                   the restated clean table, one part per day
+    closings/                 each position's stock at the end of a day, likewise
     restated/g=N/             events whose outcome refresh N changed
     collisions/g=N/           the collision log after refresh N
     collision_actions/g=N/    inserts, updates and deletes of refresh N
     gold/<table>/g=N/         inventory, channel sales and alerts
+    withdrawals/              loads taken back
     generations/              one row per committed refresh
 
 A refresh writes every table of its generation to a new folder and only
@@ -34,15 +36,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfledger.config import DEFAULT_CONFIG, PENDING, InventoryConfig
-from shelfledger.functions.columns import run_time
-from shelfledger.operators import allocation, collisions, marts
+from shelfledger.config import DEFAULT_CONFIG, InventoryConfig
+from shelfledger.functions.columns import run_time, utc_day
+from shelfledger.operators import collisions, marts, quality, restatement
 from shelfledger.operators.baseline import check_positions, seed_positions
-from shelfledger.operators.merge import full_sync, update_if_changed
-from shelfledger.schemas import BASELINE_SCHEMA, CLEAN_COLUMNS, COLLISION_COLUMNS, RAW_SCHEMA
+from shelfledger.operators.joins import sized_broadcast
+from shelfledger.operators.merge import full_sync
+from shelfledger.schemas import BASELINE_SCHEMA, COLLISION_COLUMNS, FINGERPRINT_COLUMNS, RAW_SCHEMA
+from shelfledger.sources.daily import DailyTable
 from shelfledger.sources.landing import append_to_landing
 from shelfledger.sources.tables import materialize
-from shelfledger.streaming.ingest import BATCH_COLUMN, IngestTables, read_clean, read_quarantine, run_ingest
+from shelfledger.streaming.ingest import BATCH_COLUMN, CLEAN_SCHEMA, IngestTables, add_batch, read_clean, read_quarantine, run_ingest
 
 GENERATION_SCHEMA = T.StructType([
     T.StructField("g", T.LongType()),
@@ -51,7 +55,13 @@ GENERATION_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
-RESULT_COLUMNS = ("resolution_status", "stock_before", "stock_after")
+LEDGER_SCHEMA = T.StructType([field for field in CLEAN_SCHEMA.fields if field.name != BATCH_COLUMN])
+CLOSING_SCHEMA = T.StructType([
+    T.StructField("store_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("closing_day", T.DateType()),
+    T.StructField("stock", T.LongType()),
+])
 
 # Collision columns compared by the sync: every column but the audit time.
 COLLISION_COMPARE = tuple(c for c in COLLISION_COLUMNS if c not in ("collision_id", "resolved_at"))
@@ -66,10 +76,9 @@ class InventoryPipeline:
     config: InventoryConfig = DEFAULT_CONFIG
     now: object = None
     after_clean: Callable[[int], None] | None = None
-    incremental: bool = True
-    incremental_share: float = 0.5
     _generation: int | None = field(default=None, init=False, repr=False)
-    _touched: DataFrame | None = field(default=None, init=False, repr=False)
+    _withdrawn: tuple[int, ...] | None = field(default=None, init=False, repr=False)
+    _resumed: DataFrame | None = field(default=None, init=False, repr=False)
     _positions: int | None = field(default=None, init=False, repr=False)
 
     # ---- folders ---------------------------------------------------------
@@ -86,8 +95,16 @@ class InventoryPipeline:
             checkpoint=self.path("_checkpoints", "ingest"),
             baseline=self.path("baseline"),
             positions=self._positions,
+            withdrawn=self.withdrawn_loads(),
         )
 
+    def withdrawn_loads(self) -> tuple[int, ...]:
+        """Loads taken back: what they delivered counts nowhere, and ids they held are free again."""
+        if self._withdrawn is None:
+            rows = self.spark.read.schema("load_id long").parquet(self.path("withdrawals")).distinct().collect()
+            self._withdrawn = tuple(sorted(row["load_id"] for row in rows))
+        return self._withdrawn
+
     def _versioned(self, name: str, g: int) -> str:
         return self.path(name, f"g={g}")
 
@@ -111,6 +128,7 @@ class InventoryPipeline:
     def _init_state(self) -> None:
         self.spark.createDataFrame([], GENERATION_SCHEMA).write.mode("ignore").parquet(self.path("generations"))
         self.spark.createDataFrame([], RAW_SCHEMA).write.mode("ignore").parquet(self.path("landing"))
+        self.spark.createDataFrame([], "load_id long").write.mode("ignore").parquet(self.path("withdrawals"))
 
     # ---- readers ---------------------------------------------------------
 
@@ -119,10 +137,10 @@ class InventoryPipeline:
 
     def clean_inbox(self) -> DataFrame:
         """Clean events as ingested (pending), all micro-batches."""
-        return read_clean(self.spark, self.ingest_tables.clean)
+        return read_clean(self.spark, self.ingest_tables.clean, self.withdrawn_loads())
 
     def quarantine(self) -> DataFrame:
-        return read_quarantine(self.spark, self.ingest_tables.quarantine)
+        return read_quarantine(self.spark, self.ingest_tables.quarantine, self.withdrawn_loads())
 
     def _read_generation(self, name: str, g: int | None = None) -> DataFrame | None:
         g = self.generation() if g is None else g
@@ -132,8 +150,16 @@ class InventoryPipeline:
 
     def ledger(self, g: int | None = None) -> DataFrame:
         """The clean table as restated by refresh ``g`` (default: newest)."""
-        df = self._read_generation("ledger", g)
-        return df if df is not None else self.clean_inbox().select(*CLEAN_COLUMNS, "_load_id")
+        g = self.generation() if g is None else g
+        return self.ledger_table.read(g) if g > 0 else self.clean_inbox().select(*LEDGER_SCHEMA.names)
+
+    @property
+    def ledger_table(self) -> DailyTable:
+        return DailyTable(self.spark, self.path("ledger"), LEDGER_SCHEMA)
+
+    @property
+    def closings_table(self) -> DailyTable:
+        return DailyTable(self.spark, self.path("closings"), CLOSING_SCHEMA)
 
     def collision_log(self, g: int | None = None) -> DataFrame | None:
         return self._read_generation("collisions", g)
@@ -166,89 +192,51 @@ class InventoryPipeline:
         run_ingest(self.spark, self.ingest_tables, self.config, now=self.now, after_clean=self.after_clean)
 
     def restate(self, g: int) -> DataFrame:
-        """Re-fold clean events and write ledger generation ``g``.
-
-        Only positions that received clean events since the previous
-        generation can change, so when they are at most ``incremental_share``
-        of all positions only their whole history is re-folded and the other
-        positions' rows are carried over unchanged; otherwise (and on the
-        first generation, or with ``incremental`` off) everything is
-        re-folded, which is cheaper than narrowing to nearly everything. The
-        re-fold is staged first; the previous clean state is then updated only
-        where status or stock changed (null-safe), and only those rows get a
-        new ``processed_at``. Changed rows that were already resolved before
-        are logged as restatements.
-        """
-        keys = ["store_id", "product_id"]
+        """Bring the ledger to generation ``g`` with the clean events ingested since ``g - 1``."""
         inbox = self.clean_inbox()
-        previous = self._read_generation("ledger", g - 1) if g > 1 else None
-        baseline = self.baseline()
-        carried = None
-        self._touched = None
-        if previous is not None and self.incremental:
-            since = self._resolved_batch(g - 1)
-            touched = inbox.filter(F.col(BATCH_COLUMN) > F.lit(since)).select(*keys).distinct()
-            touched = materialize(touched, self._versioned("touched", g))
-            n_touched = touched.count()
-            # Narrowing pays off only when a minority of positions moved.
-            if n_touched <= self.incremental_share * baseline.count():
-                if n_touched <= self.config.broadcast_max_rows:
-                    touched = F.broadcast(touched)
-                self._touched = touched
-                inbox = inbox.join(touched, keys, "left_semi")
-                baseline = baseline.join(touched, keys, "left_semi")
-                carried = previous.join(touched, keys, "left_anti")
-                previous = previous.join(touched, keys, "left_semi")
-        inbox = inbox.select(*CLEAN_COLUMNS, "_load_id")
-        if previous is None:
-            current = inbox
-        else:
-            prev = previous.select(
-                "event_id", *[F.col(c).alias(f"_prev_{c}") for c in (*RESULT_COLUMNS, "processed_at")]
-            )
-            joined = inbox.join(prev, "event_id", "left")
-            known = F.col("_prev_resolution_status").isNotNull()
-            current = joined.select(
-                *[
-                    F.when(known, F.col(f"_prev_{c}")).otherwise(F.col(c)).alias(c)
-                    if c in (*RESULT_COLUMNS, "processed_at") else F.col(c)
-                    for c in inbox.columns
-                ]
-            )
-        staged_path = self._versioned("staging", g)
-        fold_input = inbox.select(*allocation.FOLD_COLUMNS)
-        allocation.allocate(
-            fold_input, baseline, busy_rows=self.config.busy_position_rows, chunk_rows=self.config.chunk_rows
-        ).select("event_id", *RESULT_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        merged = update_if_changed(
-            current, staged, "event_id", RESULT_COLUMNS, stamp="processed_at", stamp_value=run_time(self.now),
-            keep_old=True,
-        ).persist()
-        updated = merged.select(*current.columns)
-        if carried is not None:
-            updated = updated.unionByName(carried.select(*updated.columns))
-        restated = merged.filter(
-            F.col("_changed") & (F.col("_old_resolution_status") != F.lit(PENDING))
-        ).select(
-            "event_id",
-            F.col("_old_resolution_status").alias("old_status"),
-            F.col("resolution_status").alias("new_status"),
-            F.col("_old_stock_before").alias("old_stock_before"),
-            F.col("stock_before").alias("new_stock_before"),
-            F.col("_old_stock_after").alias("old_stock_after"),
-            F.col("stock_after").alias("new_stock_after"),
+        if g > 1:
+            inbox = inbox.filter(F.col(BATCH_COLUMN) > F.lit(self._resolved_batch(g - 1)))
+        return self.apply_events(g, inbox.select(*LEDGER_SCHEMA.names))
+
+    def apply_events(self, g: int, added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
+        """Write ledger generation ``g``: the one before with events added and, by
+        ``event_id``, others withdrawn.
+
+        Each position is folded from its earliest such event on, and only the days
+        that this changes are written. Changed rows that were resolved before are
+        logged as restatements.
+        """
+        moved = added if withdrawn is None else added.unionByName(withdrawn.select(*added.columns))
+        points = materialize(restatement.resume_points(moved), self._versioned("resume_points", g))
+        first = points.agg(F.min(utc_day("from_window"))).first()[0]
+        self._resumed = points = sized_broadcast(points, self.config.broadcast_max_rows)
+        ledger, closings = self.ledger_table, self.closings_table
+        recent = ledger.read(g - 1, first=first) if first else ledger.read(0)
+        openings = restatement.opening_stock(points, self.baseline(), closings.read(g - 1), recent)
+        keys = restatement.POSITION
+        later = recent.join(points, keys).filter("window_start >= from_window").drop("from_window")
+        if withdrawn is not None:
+            later = later.join(withdrawn.select("event_id"), "event_id", "left_anti")
+        refolded = restatement.refold(
+            later.unionByName(added), openings, run_time(self.now),
+            busy_rows=self.config.busy_position_rows, chunk_rows=self.config.chunk_rows,
         )
-        try:
-            run_together(
-                lambda: updated.write.mode("overwrite").parquet(self._versioned("ledger", g)),
-                lambda: restated.write.mode("overwrite").parquet(self._versioned("restated", g)),
-            )
-        finally:
-            merged.unpersist()
-        return self.spark.read.parquet(self._versioned("ledger", g))
+        refolded = materialize(refolded, self._versioned("refolded", g))
+        dirty = refolded.filter("_changed")
+        if withdrawn is not None:
+            dirty = dirty.select("window_start").union(withdrawn.select("window_start"))
+        days = [row["day"] for row in dirty.select(utc_day("window_start").alias("day")).distinct().collect()]
+        in_days = utc_day("window_start").isin(days)
+        stays = F.col("from_window").isNull() | (F.col("window_start") < F.col("from_window"))
+        untouched = ledger.read(g - 1, only=days).join(points, keys, "left").filter(stays)
+        rows = untouched.select(*LEDGER_SCHEMA.names).unionByName(refolded.filter(in_days).select(*LEDGER_SCHEMA.names))
+        run_together(
+            lambda: ledger.write(g, rows, utc_day("window_start"), replaced=days),
+            lambda: restatement.restated_events(refolded).write.mode("overwrite").parquet(self._versioned("restated", g)),
+        )
+        closed = restatement.day_closings(ledger.read(g, only=days))
+        closings.write(g, closed, F.col("closing_day"), replaced=days)
+        return ledger.read(g)
 
     def _resolved_batch(self, g: int) -> int:
         """The last micro-batch folded into ledger generation ``g``."""
@@ -260,16 +248,17 @@ class InventoryPipeline:
         """Sync the collision log to the restated ledger: insert new, update
         changed, delete vanished, keep the rest with their old resolved_at.
 
-        After an incremental restatement only the re-folded positions are
-        compared; the others' collisions are carried over as they were."""
-        keys = ["store_id", "product_id"]
+        Only windows from each position's resume point on are compared; the
+        others' collisions are carried over as they were."""
+        keys = restatement.POSITION
         previous = self._read_generation("collisions", g - 1) if g > 1 else None
         carried = None
-        if previous is not None and self._touched is not None:
-            # Only positions re-folded by this generation can change.
-            ledger = ledger.join(self._touched, keys, "left_semi")
-            carried = previous.join(self._touched, keys, "left_anti").select(*COLLISION_COLUMNS)
-            previous = previous.join(self._touched, keys, "left_semi")
+        if previous is not None and self._resumed is not None:
+            later = F.col("window_start") >= F.col("from_window")
+            ledger = self.spark.read.parquet(self._versioned("refolded", g))
+            logged = previous.join(self._resumed, keys, "left")
+            carried = logged.filter(F.col("from_window").isNull() | ~later).select(*COLLISION_COLUMNS)
+            previous = logged.filter(later)
         target = collisions.collision_log(ledger, self.config, now=self.now)
         if previous is None:
             previous = target.limit(0)
@@ -314,15 +303,53 @@ class InventoryPipeline:
     def refresh(self, load_id=None) -> int:
         """Ingest what has landed, restate, sync collisions, rebuild gold and
         commit a new generation. Returns the generation number."""
+        g = self.refresh_ledger(load_id, commit=False)
+        return self._finish(g, load_id)
+
+    def refresh_ledger(self, load_id=None, commit: bool = True) -> int:
+        """Ingest what has landed and restate the ledger, without the tables built from it."""
         self.ingest()
         g = self.generation() + 1
-        max_batch = self.clean_inbox().agg(F.max(BATCH_COLUMN)).first()[0]
-        ledger = self.restate(g)
+        self.restate(g)
+        if commit:
+            self._commit(g, load_id, self._last_batch())
+        return g
+
+    def _last_batch(self):
+        return self.clean_inbox().agg(F.max(BATCH_COLUMN)).first()[0]
+
+    def _finish(self, g: int, load_id) -> int:
+        """Sync collisions, rebuild gold and commit the generation whose ledger is written."""
+        ledger = self.ledger_table.read(g)
         self.sync_collisions(g, ledger)
         self.build_gold(g, ledger)
-        self._commit(g, load_id, max_batch)
+        self._commit(g, load_id, self._last_batch())
         return g
 
+    def withdraw(self, load_id: int) -> int:
+        """Take back a load: every table gets the state it would have without it.
+
+        Ids and rejects that a later load delivered again come back with that
+        delivery. Outcomes are restated from each position's first withdrawn event.
+        The landing table keeps the rows as delivered.
+        """
+        g, stop = self.generation() + 1, F.col("_load_id") == F.lit(load_id)
+        gone = materialize(self.ledger().filter(stop), self._versioned("withdrawn_events", g))
+        gone_rejects = materialize(self.quarantine().filter(stop), self._versioned("withdrawn_rejects", g))
+        rows = self.spark.read.schema(RAW_SCHEMA).parquet(self.path("landing")).filter(F.col("_load_id") > F.lit(load_id))
+        rows = rows.filter(~F.col("_load_id").isin(*self.withdrawn_loads()))
+        labelled = quality.label_events(rows, self.baseline(), self.config, positions=self._positions)
+        again = quality.clean_by_load(labelled, self.config, now=self.now).join(gone.select("event_id"), "event_id", "left_semi")
+        same = [F.col(name).eqNullSafe(F.col(f"_gone_{name}")) for name in FINGERPRINT_COLUMNS]
+        fingerprints = gone_rejects.select(*[F.col(name).alias(f"_gone_{name}") for name in FINGERPRINT_COLUMNS])
+        rejects = quality.quarantine_table(labelled, now=self.now).join(fingerprints, same, "left_semi")
+        # Batches below zero belong to withdrawals; the ingest counts from zero.
+        added = add_batch(self.spark, self.ingest_tables, -g, again, rejects)
+        self.apply_events(g, added.select(*LEDGER_SCHEMA.names), gone)
+        self.spark.createDataFrame([(load_id,)], "load_id long").coalesce(1).write.mode("append").parquet(self.path("withdrawals"))
+        self._withdrawn = None
+        return self._finish(g, None)
+
     def run_loads(self, raw: DataFrame, load_ids=None) -> list[int]:
         """Land and refresh each load of ``raw`` in increasing ``_load_id``."""
         if load_ids is None:
@@ -345,4 +372,6 @@ def run_together(*writes: Callable[[], None]) -> None:
 def load_ids_of(raw: DataFrame) -> list[int]:
     """The distinct load ids of a delivery table, ascending (a short list)."""
     rows = raw.select("_load_id").distinct().orderBy("_load_id").collect()
-    return [r[0] for r in rows if r[0] is not None]
+    if rows and rows[0][0] is None:
+        raise ValueError("deliveries without _load_id can't be put in order")
+    return [r[0] for r in rows]

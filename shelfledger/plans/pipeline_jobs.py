@@ -8,13 +8,19 @@ schedule would; it then returns the table the job reports on.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators import audit
+from shelfledger.config import ACCEPTED, PENDING, REJECTED_NO_STOCK, SALE
+from shelfledger.functions.columns import utc_day
+from shelfledger.operators import allocation, audit
+from shelfledger.operators.restatement import withdrawal_changes
 from shelfledger.plans.batch import InventoryBatch
 from shelfledger.plans.pipeline import InventoryPipeline, load_ids_of
 from shelfledger.schemas import CLEAN_COLUMNS, COLLISION_COLUMNS, INVENTORY_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
+from shelfledger.sources.daily import PARTS
 from shelfledger.sources.landing import read_landing
 from shelfledger.sources.tables import scratch_folder
 from shelfledger.streaming import consumers
@@ -229,3 +235,72 @@ def stream_stock_levels(spark: SparkSession, folder: str) -> DataFrame:
         )
     return consumers.read_version(spark, target, consumers.STOCK_LEVEL_SCHEMA)
 
+
+
+def _restated_loads(spark: SparkSession, folder: str, name: str) -> tuple[InventoryPipeline, list[tuple[int, int]]]:
+    """A pipeline whose ledger took in every load, and (generation, load) of each."""
+    pipeline, inputs = _start(spark, folder, name)
+    done = []
+    for load_id in load_ids_of(inputs.raw):
+        pipeline.land(inputs.raw.filter(F.col("_load_id") == F.lit(load_id)))
+        done.append((pipeline.refresh_ledger(load_id), load_id))
+    return pipeline, done
+
+
+def _count_if(condition) -> F.Column:
+    return F.count_if(condition).cast("bigint")
+
+
+def incremental_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """What each load's restatement did, and a comparison with folding all history anew."""
+    pipeline, done = _restated_loads(spark, folder, "incremental")
+    new = F.col("_old_resolution_status") == F.lit(PENDING)
+    result = ("resolution_status", "stock_before", "stock_after")
+    per_load = []
+    for g, load_id in done:
+        ledger, baseline = pipeline.ledger(g), pipeline.baseline()
+        points = spark.read.parquet(pipeline.path("resume_points", f"g={g}"))
+        refolded = spark.read.parquet(pipeline.path("refolded", f"g={g}"))
+        anew = allocation.allocate(ledger.select(*allocation.FOLD_COLUMNS), baseline).select("event_id", F.struct(*result).alias("anew"))
+        both = ledger.withColumn("kept", F.struct(*result)).join(anew, "event_id", "full")
+        sale = F.col("event_type") == F.lit(SALE)
+        units = [
+            F.coalesce(F.sum(F.when(sale & (F.col("resolution_status") == F.lit(status)), F.col("quantity"))), F.lit(0)).cast("bigint").alias(name)
+            for name, status in (("units_sold", ACCEPTED), ("units_refused", REJECTED_NO_STOCK))
+        ]
+        counted = points.agg(F.count("*").alias("positions_touched")).crossJoin(
+            refolded.agg(_count_if(new).alias("new_events"), _count_if(F.col("_changed") & ~new).alias("changed_events"))
+        ).crossJoin(both.agg(F.count("kept").alias("ledger_events"), *units, _count_if(~F.col("kept").eqNullSafe(F.col("anew"))).alias("mismatches")))
+        per_load.append(counted.select(F.lit(load_id).cast("bigint").alias("load_id"), *counted.columns))
+    return _united(spark, per_load, "load_id long, positions_touched long, new_events long, changed_events long, "
+                   "ledger_events long, units_sold long, units_refused long, mismatches long")
+
+
+def partial_ledger_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load and day of the ledger: its events, those new or changed, and whether its part was written."""
+    pipeline, done = _restated_loads(spark, folder, "daily-parts")
+    new, day = F.col("_old_resolution_status") == F.lit(PENDING), utc_day("window_start").alias("day")
+    per_load = []
+    for g, load_id in done:
+        stored = pipeline.ledger(g).groupBy(day).agg(F.count("*").alias("stored_events"))
+        refolded = spark.read.parquet(pipeline.path("refolded", f"g={g}"))
+        moved = refolded.groupBy(day).agg(_count_if(new).alias("new_events"), _count_if(F.col("_changed") & ~new).alias("changed_events"))
+        parts = spark.createDataFrame(sorted(pipeline.ledger_table.parts(g).items()), PARTS)
+        per_load.append(stored.join(moved, "day", "left").join(F.broadcast(parts), "day").select(
+            F.lit(load_id).cast("bigint").alias("load_id"), "day", "stored_events",
+            *[F.coalesce(name, F.lit(0).cast("bigint")).alias(name) for name in ("new_events", "changed_events")],
+            (F.col("version") == g).alias("rewritten"),
+        ))
+    return _united(spark, per_load, "load_id long, day date, stored_events long, new_events long, changed_events long, rewritten boolean")
+
+
+def _united(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames) if frames else spark.createDataFrame([], schema)
+
+
+def withdraw_load(spark: SparkSession, folder: str, load_id: int = 3) -> DataFrame:
+    """Take back one load after all have run, and list the clean events that this changes."""
+    pipeline, _ = _full_refresh(spark, folder, "withdraw")
+    before = pipeline.generation()
+    after = pipeline.withdraw(load_id)
+    return withdrawal_changes(pipeline.ledger(before), pipeline.ledger(after))

@@ -80,6 +80,7 @@ class IngestTables:
     checkpoint: str
     baseline: str
     positions: int | None = None
+    withdrawn: tuple[int, ...] = ()
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
@@ -87,12 +88,14 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("ignore").partitionBy(BATCH_COLUMN).parquet(path)
 
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+def read_clean(spark: SparkSession, path: str, withdrawn: tuple[int, ...] = ()) -> DataFrame:
+    rows = spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    return rows.filter(~F.coalesce(F.col("_load_id").isin(*withdrawn), F.lit(False))) if withdrawn else rows
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+def read_quarantine(spark: SparkSession, path: str, withdrawn: tuple[int, ...] = ()) -> DataFrame:
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return rows.filter(~F.coalesce(F.col("_load_id").isin(*withdrawn), F.lit(False))) if withdrawn else rows
 
 
 def _overwrite_partition(df: DataFrame, path: str) -> None:
@@ -104,6 +107,18 @@ def _overwrite_partition(df: DataFrame, path: str) -> None:
     )
 
 
+def _write_batch(rows: DataFrame, columns: tuple[str, ...], batch_id: int, path: str) -> None:
+    batch = F.lit(batch_id).cast("bigint")
+    _overwrite_partition(rows.select(*columns, "_load_id").withColumn(BATCH_COLUMN, batch), path)
+
+
+def add_batch(spark: SparkSession, tables: IngestTables, batch_id: int, clean: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Write both tables' rows of a batch that doesn't come from the stream; returns its clean rows."""
+    _write_batch(clean, CLEAN_COLUMNS, batch_id, tables.clean)
+    _write_batch(rejects, QUARANTINE_COLUMNS, batch_id, tables.quarantine)
+    return read_clean(spark, tables.clean).filter(F.col(BATCH_COLUMN) == batch_id)
+
+
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
@@ -119,24 +134,16 @@ def ingest_batch(
     baseline = spark.read.parquet(tables.baseline)
     labelled = quality.label_events(batch, baseline, config, positions=tables.positions).persist()
     try:
-        earlier_clean = read_clean(spark, tables.clean).filter(F.col(BATCH_COLUMN) < batch_id)
+        earlier_clean = read_clean(spark, tables.clean, tables.withdrawn).filter(F.col(BATCH_COLUMN) < batch_id)
         candidates = quality.clean_by_load(labelled, config, now=now)
         new_clean = insert_only(earlier_clean, candidates, "event_id")
-        _overwrite_partition(
-            new_clean.select(*CLEAN_COLUMNS, "_load_id").withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")),
-            tables.clean,
-        )
+        _write_batch(new_clean, CLEAN_COLUMNS, batch_id, tables.clean)
         if after_clean is not None:
             after_clean(batch_id)
-        earlier_rejects = read_quarantine(spark, tables.quarantine).filter(F.col(BATCH_COLUMN) < batch_id)
+        earlier_rejects = read_quarantine(spark, tables.quarantine, tables.withdrawn).filter(F.col(BATCH_COLUMN) < batch_id)
         rejects = quality.quarantine_table(labelled, now=now)
         new_rejects = insert_only_null_safe(earlier_rejects, rejects, FINGERPRINT_COLUMNS)
-        _overwrite_partition(
-            new_rejects.select(*QUARANTINE_COLUMNS, "_load_id").withColumn(
-                BATCH_COLUMN, F.lit(batch_id).cast("bigint")
-            ),
-            tables.quarantine,
-        )
+        _write_batch(new_rejects, QUARANTINE_COLUMNS, batch_id, tables.quarantine)
     finally:
         labelled.unpersist()
 
@@ -175,6 +182,7 @@ __all__ = [
     "CLEAN_SCHEMA",
     "QUARANTINE_SCHEMA",
     "IngestTables",
+    "add_batch",
     "ensure_table",
     "ingest_batch",
     "read_clean",

@@ -129,12 +129,13 @@ def test_incremental_restatement_touches_only_moved_positions(spark, workdir):
     p.seed_baseline(base, base.drop("updated_at").limit(0))
     load1 = [event("a", "S1", "P1", "POS", "SALE", 1, 1, load=1), event("b", "S1", "P2", "WEB", "SALE", 1, 1, load=1),
              event("c", "S1", "P3", "APP", "SALE", 5, 1, load=1), event("d", "S2", "P1", "POS", "SALE", 1, 1, load=1)]
-    load2 = [event("e", "S1", "P1", "POS", "SALE", 1, 3, arrives=50, load=2)]
+    load2 = [event("e", "S1", "P1", "POS", "SALE", 1, 13, arrives=50, load=2)]
     p.land(raw_frame(spark, load1))
     p.refresh(1)
     p.land(raw_frame(spark, load2))
     p.refresh(2)
-    assert p._touched is not None
+    refolded = spark.read.parquet(p.path("refolded", "g=2"))
+    assert {r["event_id"] for r in refolded.collect()} == {"e"}
     raw = raw_frame(spark, load1 + load2)
     clean = quality.clean_by_load(quality.label_events(raw, base))
     expected = allocation.allocate(clean, base)
