@@ -46,6 +46,10 @@ RESULT_COLUMNS = ("resolution_status", "stock_before", "stock_after")
 DEFAULT_BUSY_ROWS = 2_000_000
 DEFAULT_CHUNK_ROWS = 500_000
 
+# Largest number of chunks. Their openings pass through the driver, so beyond it
+# chunks grow instead; a chunk is streamed, so its size costs time, not memory.
+MAX_CHUNKS = 10_000
+
 # Columns the fold itself reads; everything else is carried through untouched.
 FOLD_COLUMNS = ("store_id", "product_id", "event_id", "event_type", "quantity", "window_start",
                 "channel_priority", "event_time")
@@ -253,7 +257,7 @@ def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows
     row per chunk travels to the driver per round.
     """
     spark = events.sparkSession
-    chunks = max(1, -(-rows // chunk_rows))
+    chunks = min(MAX_CHUNKS, max(1, -(-rows // chunk_rows)))
     path = f"{scratch}/chunks"
     (
         events.select(*carried)

@@ -1,12 +1,13 @@
-"""What-if figures for planners: opening stock that would have served every
-sale, and what rounding the sales velocity does to stock-out alerts."""
+"""Figures for planners: opening stock that would have served every sale, what
+rounding the sales velocity does to stock-out alerts, and transfers between stores."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from shelfledger.config import CRITICAL, DEFAULT_CONFIG, OK, OUT_OF_STOCK, SALE, WARNING, InventoryConfig
+from shelfledger.config import ALERT_LEVELS, CRITICAL, DEFAULT_CONFIG, OK, OUT_OF_STOCK, SALE, WARNING, InventoryConfig
 from shelfledger.functions.columns import ratio_half_up
 from shelfledger.operators.allocation import fold_order
 from shelfledger.operators.marts import alert_level
@@ -66,3 +67,42 @@ def alert_rounding_comparison(inventory: DataFrame, velocity: DataFrame, config:
     )
     same = F.col("exact_hours").eqNullSafe(F.col("rounded_hours")) & (F.col("exact_level") == F.col("rounded_level"))
     return both.withColumn("changed", ~same)
+
+
+def transfer_plan(inventory: DataFrame, velocity: DataFrame, config: InventoryConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Units to move between stores so that positions short of stock become OK.
+
+    A position is OK above its threshold: its minimum stock, and what it sells
+    within the warning horizon. Stores below need what lifts them just above it,
+    stores above can spare what keeps them there. Needs queue by alert level, then
+    size; spares by size. Laid end to end, both queues are rows of intervals, and
+    units move where a need overlaps a spare. Every interval's end closes one
+    stretch that lies in one need and one spare, so no pairs are formed.
+    """
+    keys = ["store_id", "product_id"]
+    units = F.coalesce("units_last_24h", F.lit(0))
+    stock = inventory.join(velocity.select(*keys, "units_last_24h"), keys, "left").select(
+        *keys,
+        F.col("current_stock").alias("stock"),
+        F.greatest(F.lit(0), "min_stock", F.floor(units * config.warning_hours / config.velocity_hours)).alias("threshold"),
+        alert_level(F.col("current_stock"), F.col("min_stock"), units, config).alias("level"),
+    )
+    severity = F.array_position(F.array(*[F.lit(level) for level in ALERT_LEVELS]), F.col("level"))
+    over = F.col("stock") - F.col("threshold") - 1
+    # A product has one row per store, so these windows stay small.
+    needs = W.partitionBy("product_id").orderBy(severity, over, "store_id")
+    spares = W.partitionBy("product_id").orderBy(F.desc("spare"), "store_id")
+    short = stock.filter(over < 0).select("product_id", F.sum(-over).over(needs).alias("end"), F.struct("store_id", "level").alias("need"))
+    plenty = stock.filter(over > 0).withColumn("spare", over)
+    plenty = plenty.select("product_id", F.sum("spare").over(spares).alias("end"), F.col("store_id").alias("giver"))
+    ends = short.unionByName(plenty, allowMissingColumns=True)
+    in_order = W.partitionBy("product_id").orderBy("end", F.col("giver").asc_nulls_last())
+    from_here = in_order.rowsBetween(W.currentRow, W.unboundedFollowing)
+    stretches = ends.select(
+        "product_id",
+        F.first("giver", ignorenulls=True).over(from_here).alias("from_store_id"),
+        F.first("need", ignorenulls=True).over(from_here).alias("need"),
+        (F.col("end") - F.lag("end", 1, 0).over(in_order)).cast("bigint").alias("units"),
+    )
+    moved = stretches.filter("units > 0 and from_store_id is not null and need is not null")
+    return moved.select("product_id", "from_store_id", F.col("need.store_id").alias("to_store_id"), "units", F.col("need.level").alias("to_alert_level"))

@@ -379,3 +379,9 @@ def alert_rounding_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Exact stock-out alerts beside those from a velocity rounded to six places."""
     b = _batch(spark, folder)
     return planning.alert_rounding_comparison(b.inventory, b.velocity)
+
+
+def store_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfers of spare units to stores that are about to run out of them."""
+    b = _batch(spark, folder)
+    return planning.transfer_plan(b.inventory, b.velocity)
