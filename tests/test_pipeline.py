@@ -149,6 +149,42 @@ def test_incremental_restatement_touches_only_moved_positions(spark, workdir):
     )
 
 
+def test_withdrawn_load_leaves_the_state_of_never_having_had_it(spark, workdir):
+    from shelfledger.operators.restatement import withdrawal_changes
+
+    base = baseline_frame(spark, [("S1", "P1", 2, 0), ("S1", "P2", 1, 0)])
+    loads = {
+        1: [event("a", "S1", "P1", "POS", "SALE", 1, 1, load=1), event("x", "S9", "P1", "POS", "SALE", 1, 1, load=1)],
+        2: [event("b", "S1", "P1", "POS", "SALE", 1, 20, load=2), event("c", "S1", "P1", "WEB", "SALE", 1, 30, load=2),
+            event("y", "S9", "P2", "POS", "SALE", 1, 1, load=2), event("z", "S9", "P3", "POS", "SALE", 1, 1, load=2)],
+        3: [event("c", "S1", "P1", "APP", "SALE", 1, 200_000, load=3), event("d", "S1", "P1", "POS", "SALE", 1, 100_000, load=3),
+            event("y", "S9", "P2", "POS", "SALE", 1, 1, arrives=99, load=3)],
+    }
+    states = []
+    for name, chosen in (("all", (1, 2, 3)), ("without", (1, 3))):
+        p = InventoryPipeline(spark, f"{workdir}/{name}")
+        p.seed_baseline(base, base.drop("updated_at").limit(0))
+        p.run_loads(raw_frame(spark, [row for load in chosen for row in loads[load]]))
+        states.append(p)
+    whole, without = states
+    before = whole.generation()
+    after = whole.withdraw(2)
+    changes = {tuple(r)[:4] for r in withdrawal_changes(whole.ledger(before), whole.ledger(after)).collect()}
+    assert changes == {("b", "REMOVED", "ACCEPTED", None), ("c", "REPLACED", "REJECTED_NO_STOCK", "REJECTED_NO_STOCK"),
+                       ("d", "RESTATED", "REJECTED_NO_STOCK", "ACCEPTED")}
+
+    def state(p):
+        audited = {"processed_at", "quarantined_at", "resolved_at", "refreshed_at", "generated_at"}
+        tables = [p.ledger(), p.quarantine().drop("_batch"), p.collision_log(), *[p.gold(n) for n in ("inventory_by_store", "sales_by_channel", "stock_alerts")]]
+        return [sorted(map(str, t.drop(*audited).collect())) for t in tables]
+
+    assert state(whole) == state(without)
+    # A later load may deliver a withdrawn id again.
+    whole.land(raw_frame(spark, [event("b", "S1", "P2", "POS", "SALE", 1, 40, load=4)]))
+    whole.refresh(4)
+    assert statuses(whole)["b"] == ("ACCEPTED", 1, 0)
+
+
 def test_split_walk_inside_the_pipeline_matches_single_walks(spark, workdir):
     from shelfledger.config import InventoryConfig
 
