@@ -133,22 +133,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, text_key long, kmer long, stretch long, first int, last int"
     found = docs.filter("doc_id is not null and text is not null").mapInArrow(_stretches, schema)
     found = materialize(found, scratch_folder(spark, "passage-kmers"))
-    shared = found.groupBy("kmer").agg(
-        F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"),
-        (F.min("stretch") != F.max("stretch")).alias("branches"),
+    stretches = found.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("stretch_doc"), F.max("doc_id").alias("last_doc"))
+    shared = stretches.groupBy("kmer").agg(
+        F.min("stretch_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"), (F.count("*") > 1).alias("branches")
     )
+    shared = stretches.drop("last_doc").join(shared.filter("first_doc < last_doc").select("kmer", "branches"), "kmer")
     # Written out first, so that the join reads both sides from plain shuffles and Spark can split a frequent k-mer.
-    shared = shared.filter("first_doc < last_doc").select("kmer", "first_doc", "branches")
-    shared = materialize(shared, scratch_folder(spark, "repeated-kmers"))
-    found = materialize(found.join(shared, "kmer"), scratch_folder(spark, "shared-kmers"))
-    straight = found.filter("not branches and doc_id > first_doc").select("doc_id", "text_key", "first", "last")
-    branching = found.filter("branches")
-    earliest = branching.groupBy("kmer", "stretch").agg(F.min("doc_id").alias("stretch_doc"))
-    earliest = materialize(earliest, scratch_folder(spark, "earliest-stretches"))
-    branching = branching.drop("first_doc").join(earliest, ["kmer", "stretch"])
-    branching = materialize(branching, scratch_folder(spark, "branching-kmers"))
-    copies = branching.filter("doc_id > stretch_doc").select("doc_id", "text_key", "first", "last")
-    heads = branching.filter("doc_id = stretch_doc").select("doc_id", "text_key", "first", "last")
+    shared = materialize(shared, scratch_folder(spark, "repeated-stretches"))
+    found = materialize(found.join(shared, ["kmer", "stretch"]), scratch_folder(spark, "shared-kmers"))
+    copies = found.filter("doc_id > stretch_doc").select("doc_id", "text_key", "first", "last")
+    heads = found.filter("branches and doc_id = stretch_doc").select("doc_id", "text_key", "first", "last")
     windows = _with_ranges(docs, heads, "inner").select("doc_id", "text_key", "text", "ranges")
     windows = windows.mapInArrow(_windows, "doc_id long, text_key long, window long, first int")
     windows = materialize(windows, scratch_folder(spark, "passage-windows"))
@@ -158,7 +152,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     rank = F.dense_rank().over(W.partitionBy("doc_id", "text_key").orderBy("first"))
     runs = single.withColumn("run", F.col("first") - rank).groupBy("doc_id", "text_key", "run")
     runs = runs.agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
-    ranges = straight.union(copies).union(runs)
+    ranges = copies.union(runs)
     return materialize(ranges, scratch_folder(spark, "passage-ranges"))
 
 
