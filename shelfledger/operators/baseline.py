@@ -14,6 +14,12 @@ class BaselineError(ValueError):
     """The baseline would corrupt allocation (repeated key or missing stock)."""
 
 
+def new_positions(baseline: DataFrame, seed: DataFrame, now=None) -> DataFrame:
+    """Seed rows for positions the baseline lacks, stamped with ``updated_at``."""
+    new = insert_only(baseline, seed, list(POSITION_KEYS)).withColumn("updated_at", run_time(now))
+    return new.select(*BASELINE_COLUMNS)
+
+
 def seed_positions(baseline: DataFrame, seed: DataFrame, now=None) -> DataFrame:
     """Baseline rows unchanged plus seed rows for positions the baseline lacks.
 
@@ -21,8 +27,7 @@ def seed_positions(baseline: DataFrame, seed: DataFrame, now=None) -> DataFrame:
     an existing position is ignored even when its values differ, so running
     the merge again adds nothing. New rows are stamped with ``updated_at``.
     """
-    new = insert_only(baseline, seed, list(POSITION_KEYS)).withColumn("updated_at", run_time(now))
-    return baseline.select(*BASELINE_COLUMNS).unionByName(new.select(*BASELINE_COLUMNS))
+    return baseline.select(*BASELINE_COLUMNS).unionByName(new_positions(baseline, seed, now))
 
 
 def check_positions(baseline: DataFrame) -> int:

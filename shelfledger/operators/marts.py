@@ -152,3 +152,14 @@ def stock_alerts(
         alert_level(s, F.col("min_stock"), u, config).alias("alert_level"),
         run_time(now).alias("generated_at"),
     ).select(*ALERT_COLUMNS)
+
+
+def alert_changes(alerts: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Positions whose alert level differs from ``previous``; those it lacks count as OK."""
+    keys = ["store_id", "product_id"]
+    levels = alerts.select(*keys, F.col("alert_level").alias("new_level"), "current_stock")
+    if previous is None:
+        levels = levels.withColumn("old_level", F.lit(OK))
+    else:
+        levels = levels.join(previous.select(*keys, F.col("alert_level").alias("old_level")), keys, "left").fillna(OK, ["old_level"])
+    return levels.filter("old_level != new_level").select(*keys, "old_level", "new_level", "current_stock")

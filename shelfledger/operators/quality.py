@@ -26,6 +26,9 @@ from shelfledger.functions.columns import (
 from shelfledger.operators.joins import sized_broadcast
 from shelfledger.schemas import CLEAN_COLUMNS, FINGERPRINT_COLUMNS
 
+# What becomes of a quarantined delivery that is valid after all.
+RELEASED, DUPLICATE, ALREADY_CLEAN = "RELEASED", "DUPLICATE", "ALREADY_CLEAN"
+
 # Order of preference among valid deliveries of one event id.
 DEDUP_ORDER = (
     "channel_priority", "_ingested_at", "event_time", "quantity", "product_id", "store_id",
@@ -119,3 +122,22 @@ def quarantine_table(labelled: DataFrame, now=None) -> DataFrame:
         F.col("_first._load_id").alias("_load_id"),
     )
 
+
+def release_candidates(
+    quarantine: DataFrame, clean: DataFrame, baseline: DataFrame, config: InventoryConfig = DEFAULT_CONFIG, now=None
+) -> DataFrame:
+    """Quarantined deliveries that ``baseline`` now makes valid, as pending clean rows with an ``outcome``.
+
+    An id that ``clean`` holds stays as it is (``ALREADY_CLEAN``). Of the others' deliveries,
+    the one that deduplication would have kept is ``RELEASED`` and the rest are ``DUPLICATE``.
+    """
+    labelled = label_events(quarantine.drop("reject_reason"), baseline, config)
+    valid = _with_priority(labelled.filter(F.col("reject_reason").isNull()), config)
+    preference = F.struct(*DEDUP_ORDER)
+    best = valid.groupBy("event_id").agg(F.min(preference).alias("_best"))
+    known = clean.select("event_id", F.lit(True).alias("_known"))
+    outcome = (
+        F.when(F.col("_known"), F.lit(ALREADY_CLEAN)).when(preference == F.col("_best"), F.lit(RELEASED)).otherwise(F.lit(DUPLICATE))
+    )
+    decided = valid.join(best, "event_id").join(known, "event_id", "left").withColumn("outcome", outcome)
+    return _as_clean(decided, config, now).select(*CLEAN_COLUMNS, "_load_id", "outcome")

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.columns import channel_priority
-from shelfledger.operators import audit, ingest_audit, planning, reports, sales, sketches, timeline
+from shelfledger.operators import audit, ingest_audit, planning, policies, reports, sales, sketches, timeline
 from shelfledger.operators import collisions as collisions_op
 from shelfledger.operators.baseline import quality_report
 from shelfledger.plans.batch import InventoryBatch
-from shelfledger.schemas import RAW_COLUMNS
+from shelfledger.schemas import FINGERPRINT_COLUMNS, RAW_COLUMNS
 from shelfledger.sources import market
-from shelfledger.sources.tables import materialize, replace_table, shared_root
+from shelfledger.sources.tables import add_unseen, materialize, replace_table, shared_root
 
 TRACED_PRODUCT = "P00042"
 
@@ -67,9 +67,9 @@ def clean_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the quarantine table: each distinct rejected delivery once, first arrival kept."""
-    b = _batch(spark, folder)
-    return _replaced(b, "quarantine", b.quarantine.drop("_load_id"))
+    """Add rejected deliveries that the quarantine table doesn't hold yet, each once with its first arrival."""
+    rejects = _batch(spark, folder).quarantine.drop("_load_id")
+    return add_unseen(rejects, table_root(spark, folder, "quarantine_rows"), FINGERPRINT_COLUMNS)
 
 
 # --- allocation and ledger ------------------------------------------------
@@ -125,6 +125,12 @@ def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return reports.dashboard_kpis(b.inventory, b.alerts)
 
 
+def channel_priority_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales accepted and refused per channel under every channel priority, and under none."""
+    b = _batch(spark, folder)
+    return policies.channel_outcomes(b.ledger, b.baseline, b.config)
+
+
 def channel_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_ranking(_batch(spark, folder).channel_sales)
 

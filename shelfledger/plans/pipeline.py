@@ -14,6 +14,8 @@ nothing else:
     collisions/g=N/           the collision log after refresh N
     collision_actions/g=N/    inserts, updates and deletes of refresh N
     gold/<table>/g=N/         inventory, channel sales and alerts
+    alert_changes/g=N/        positions whose alert level refresh N changed
+    released/g=N/             quarantined deliveries that became valid before refresh N
     withdrawals/              loads taken back
     generations/              one row per committed refresh
 
@@ -39,13 +41,13 @@ from pyspark.sql import types as T
 from shelfledger.config import DEFAULT_CONFIG, InventoryConfig
 from shelfledger.functions.columns import run_time, utc_day
 from shelfledger.operators import collisions, marts, quality, restatement
-from shelfledger.operators.baseline import check_positions, seed_positions
+from shelfledger.operators.baseline import check_positions, new_positions, seed_positions
 from shelfledger.operators.joins import sized_broadcast
 from shelfledger.operators.merge import full_sync
 from shelfledger.schemas import BASELINE_SCHEMA, COLLISION_COLUMNS, FINGERPRINT_COLUMNS, RAW_SCHEMA
 from shelfledger.sources.daily import DailyTable
 from shelfledger.sources.landing import append_to_landing
-from shelfledger.sources.tables import materialize
+from shelfledger.sources.tables import materialize, remove_folders
 from shelfledger.streaming.ingest import BATCH_COLUMN, CLEAN_SCHEMA, IngestTables, add_batch, read_clean, read_quarantine, run_ingest
 
 GENERATION_SCHEMA = T.StructType([
@@ -63,6 +65,8 @@ CLOSING_SCHEMA = T.StructType([
     T.StructField("stock", T.LongType()),
 ])
 
+GOLD_TABLES = ("inventory_by_store", "sales_by_channel", "stock_alerts")
+
 # Collision columns compared by the sync: every column but the audit time.
 COLLISION_COMPARE = tuple(c for c in COLLISION_COLUMNS if c not in ("collision_id", "resolved_at"))
 
@@ -80,6 +84,8 @@ class InventoryPipeline:
     _withdrawn: tuple[int, ...] | None = field(default=None, init=False, repr=False)
     _resumed: DataFrame | None = field(default=None, init=False, repr=False)
     _positions: int | None = field(default=None, init=False, repr=False)
+    _own: list[int] = field(default_factory=list, init=False, repr=False)
+    _expired: list[int] = field(default_factory=list, init=False, repr=False)
 
     # ---- folders ---------------------------------------------------------
 
@@ -124,6 +130,7 @@ class InventoryPipeline:
         )
         row.coalesce(1).write.mode("append").parquet(self.path("generations"))
         self._generation = g
+        self._own.append(g)
 
     def _init_state(self) -> None:
         self.spark.createDataFrame([], GENERATION_SCHEMA).write.mode("ignore").parquet(self.path("generations"))
@@ -183,6 +190,14 @@ class InventoryPipeline:
         self._init_state()
         return self.baseline()
 
+    def extend_baseline(self, seed: DataFrame) -> DataFrame:
+        """Add the positions of ``seed`` that baseline B lacks; those it has stay as they are."""
+        known = self.baseline()
+        added = new_positions(known, seed, now=self.now)
+        self._positions = check_positions(known.unionByName(added))
+        added.write.mode("append").parquet(self.path("baseline"))
+        return self.baseline()
+
     def land(self, rows: DataFrame) -> None:
         """Append one delivery to the landing table."""
         append_to_landing(rows, self.path("landing"), now=self.now)
@@ -191,11 +206,12 @@ class InventoryPipeline:
         """Stream everything landed since the last ingest into clean and quarantine."""
         run_ingest(self.spark, self.ingest_tables, self.config, now=self.now, after_clean=self.after_clean)
 
-    def restate(self, g: int) -> DataFrame:
-        """Bring the ledger to generation ``g`` with the clean events ingested since ``g - 1``."""
+    def restate(self, g: int, released: int | None = None) -> DataFrame:
+        """Bring the ledger to generation ``g`` with the clean events ingested since
+        ``g - 1``, and those of the batch ``released``."""
         inbox = self.clean_inbox()
         if g > 1:
-            inbox = inbox.filter(F.col(BATCH_COLUMN) > F.lit(self._resolved_batch(g - 1)))
+            inbox = inbox.filter((F.col(BATCH_COLUMN) > F.lit(self._resolved_batch(g - 1))) | F.col(BATCH_COLUMN).eqNullSafe(F.lit(released)))
         return self.apply_events(g, inbox.select(*LEDGER_SCHEMA.names))
 
     def apply_events(self, g: int, added: DataFrame, withdrawn: DataFrame | None = None) -> DataFrame:
@@ -350,6 +366,48 @@ class InventoryPipeline:
         self._withdrawn = None
         return self._finish(g, None)
 
+    def release_quarantined(self) -> DataFrame:
+        """Move quarantined deliveries that the baseline has made valid into the clean table.
+
+        Returns each such delivery with its ``outcome`` (see ``release_candidates``).
+        The quarantine keeps its rows, and a second call finds nothing to release.
+        After a failure, call it again before the next refresh.
+        """
+        self.ingest()
+        g = self.generation() + 1
+        # As for withdrawals, a batch below zero; one left by a failed attempt is written again.
+        earlier = self.clean_inbox().filter(F.col(BATCH_COLUMN) != F.lit(-g))
+        candidates = quality.release_candidates(self.quarantine(), earlier, self.baseline(), self.config, now=self.now)
+        candidates = materialize(candidates, self._versioned("released", g))
+        add_batch(self.spark, self.ingest_tables, -g, candidates.filter(F.col("outcome") == F.lit(quality.RELEASED)))
+        self.restate(g, released=-g)
+        self._finish(g, None)
+        return candidates
+
+    def record_alert_changes(self, g: int) -> DataFrame:
+        """Write the positions whose alert level refresh ``g`` changed; before the first, all count as OK."""
+        changes = marts.alert_changes(self.gold("stock_alerts", g), self.gold("stock_alerts", g - 1))
+        return materialize(changes, self._versioned("alert_changes", g))
+
+    def expire(self, keep: int = 2) -> list[int]:
+        """Delete the tables of all but the newest ``keep`` generations; returns those deleted.
+
+        Only generations that this object committed itself are deleted. Those of earlier
+        runs stay, and so does every day of the ledger that a remaining generation reads.
+        Logs of what a refresh changed are kept.
+        """
+        if keep < 1:
+            raise ValueError("the newest generation can't be deleted")
+        rows = self.spark.read.schema(GENERATION_SCHEMA).parquet(self.path("generations")).select("g").distinct().collect()
+        newest = sorted(row["g"] for row in rows)[-keep:]
+        old = [g for g in self._own if g not in newest and g not in self._expired]
+        names = ["collisions", "resume_points", "refolded", *[f"gold/{table}" for table in GOLD_TABLES]]
+        remove_folders(self.spark, [self._versioned(name, g) for name in names for g in old])
+        for table in (self.ledger_table, self.closings_table):
+            table.expire(old, self._own)
+        self._expired += old
+        return old
+
     def run_loads(self, raw: DataFrame, load_ids=None) -> list[int]:
         """Land and refresh each load of ``raw`` in increasing ``_load_id``."""
         if load_ids is None:

@@ -8,7 +8,7 @@ schedule would; it then returns the table the job reports on.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from shelfledger.config import ACCEPTED, PENDING, REJECTED_NO_STOCK, SALE
 from shelfledger.functions.columns import utc_day
 from shelfledger.operators import allocation, audit
+from shelfledger.operators.quality import RELEASED
 from shelfledger.operators.restatement import withdrawal_changes
 from shelfledger.plans.batch import InventoryBatch
-from shelfledger.plans.pipeline import InventoryPipeline, load_ids_of
-from shelfledger.schemas import CLEAN_COLUMNS, COLLISION_COLUMNS, INVENTORY_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
+from shelfledger.plans.pipeline import GOLD_TABLES, InventoryPipeline, load_ids_of
+from shelfledger.schemas import CLEAN_COLUMNS, COLLISION_COLUMNS, FINGERPRINT_COLUMNS, INVENTORY_COLUMNS, QUARANTINE_COLUMNS, RAW_COLUMNS
 from shelfledger.sources.daily import PARTS
 from shelfledger.sources.landing import read_landing
 from shelfledger.sources.tables import scratch_folder
@@ -304,3 +305,44 @@ def withdraw_load(spark: SparkSession, folder: str, load_id: int = 3) -> DataFra
     before = pipeline.generation()
     after = pipeline.withdraw(load_id)
     return withdrawal_changes(pipeline.ledger(before), pipeline.ledger(after))
+
+
+def release_quarantined_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest with the baseline alone, add the seed's positions, and release what they make valid."""
+    inputs = InventoryBatch(spark, folder)
+    pipeline = InventoryPipeline(spark, scratch_folder(spark, "release"))
+    pipeline.seed_baseline(inputs.baseline_table, inputs.seed.limit(0))
+    for load_id in load_ids_of(inputs.raw):
+        pipeline.land(inputs.raw.filter(F.col("_load_id") == F.lit(load_id)))
+        pipeline.ingest()
+    pipeline.extend_baseline(inputs.seed)
+    candidates = pipeline.release_quarantined().select(*FINGERPRINT_COLUMNS, "outcome")
+    resolved = pipeline.ledger().select("event_id", F.lit(RELEASED).alias("outcome"), *allocation.RESULT_COLUMNS)
+    return candidates.join(resolved, ["event_id", "outcome"], "left").select(*FINGERPRINT_COLUMNS, "outcome", *allocation.RESULT_COLUMNS)
+
+
+def expire_old_versions(spark: SparkSession, folder: str, keep: int = 2) -> DataFrame:
+    """Delete all but the newest versions of the maintained tables, and count the rows of what is left."""
+    pipeline, _ = _full_refresh(spark, folder, "expire")
+    loads = {row["g"]: row["load_id"] for row in _generation_loads(pipeline).collect()}
+    deleted = pipeline.expire(keep)
+    tables = {"clean": pipeline.ledger, "collisions": pipeline.collision_log}
+    tables |= {name: partial(pipeline.gold, name) for name in GOLD_TABLES}
+    versions = []
+    for name, read in tables.items():
+        for g, load_id in loads.items():
+            gone = g in deleted
+            rows = spark.range(1).select(F.lit(None).cast("bigint").alias("row_count")) if gone else read(g).agg(F.count("*").alias("row_count"))
+            versions.append(rows.select(F.lit(name).alias("table_name"), F.lit(load_id).cast("bigint").alias("load_id"), F.lit(not gone).alias("kept"), "row_count"))
+    return _united(spark, versions, "table_name string, load_id long, kept boolean, row_count long")
+
+
+def alert_changes_by_load(spark: SparkSession, folder: str) -> DataFrame:
+    """After each load, the positions whose stock alert changed."""
+    pipeline, inputs = _start(spark, folder, "alert-changes")
+    changes = []
+    for load_id in load_ids_of(inputs.raw):
+        g = pipeline.run_loads(inputs.raw, [load_id])[0]
+        changed = pipeline.record_alert_changes(g)
+        changes.append(changed.select(F.lit(load_id).cast("bigint").alias("load_id"), *changed.columns))
+    return _united(spark, changes, "load_id long, store_id string, product_id string, old_level string, new_level string, current_stock long")

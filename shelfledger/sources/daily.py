@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfledger.sources.tables import remove_folders
+
 PARTS = "day date, version long"
 
 
@@ -55,3 +57,17 @@ class DailyTable:
         parts = kept | dict.fromkeys(days, version)
         self.spark.createDataFrame(sorted(parts.items()), PARTS).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/parts/v={version}")
         return days
+
+    def expire(self, old: Iterable[int], own: Iterable[int]) -> None:
+        """Delete the versions ``old``, but for days that a remaining version reads.
+
+        ``own`` are all versions written in this run; only their files are deleted.
+        """
+        old, own = set(old), set(own)
+        if not old:
+            return
+        parts = self.spark.read.schema(f"{PARTS}, v long").parquet(f"{self.root}/parts").collect()
+        needed = {(row["version"], row["day"]) for row in parts if row["v"] not in old}
+        unused = {(row["version"], row["day"]) for row in parts if row["v"] in old and row["version"] in own} - needed
+        lists = [f"{self.root}/parts/v={version}" for version in sorted(old)]
+        remove_folders(self.spark, lists + [f"{self.root}/v={version}/day={day}" for version, day in sorted(unused)])

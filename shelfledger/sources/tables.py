@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfledger.operators.merge import insert_only_null_safe
 from shelfledger.schemas import BASELINE_SCHEMA, RAW_SCHEMA
 
 
@@ -96,6 +97,22 @@ def current_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{newest['version']}")
 
 
+def add_unseen(rows: DataFrame, root: str, keys: tuple[str, ...]) -> DataFrame:
+    """Append the rows whose ``keys`` the table under ``root`` lacks, and read it back; null equals null."""
+    rows.limit(0).write.mode("ignore").parquet(root)
+    table = rows.sparkSession.read.schema(rows.schema)
+    insert_only_null_safe(table.parquet(root), rows, keys).write.mode("append").parquet(root)
+    return table.parquet(root)
+
+
+def remove_folders(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders that the caller itself wrote earlier in this run; missing ones are passed over."""
+    settings = spark._jsc.hadoopConfiguration()
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(settings).delete(folder, True)
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once and read it back, cutting its lineage.
 

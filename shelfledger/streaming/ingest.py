@@ -112,10 +112,13 @@ def _write_batch(rows: DataFrame, columns: tuple[str, ...], batch_id: int, path:
     _overwrite_partition(rows.select(*columns, "_load_id").withColumn(BATCH_COLUMN, batch), path)
 
 
-def add_batch(spark: SparkSession, tables: IngestTables, batch_id: int, clean: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Write both tables' rows of a batch that doesn't come from the stream; returns its clean rows."""
+def add_batch(
+    spark: SparkSession, tables: IngestTables, batch_id: int, clean: DataFrame, rejects: DataFrame | None = None
+) -> DataFrame:
+    """Write the rows of a batch that doesn't come from the stream; returns its clean rows."""
     _write_batch(clean, CLEAN_COLUMNS, batch_id, tables.clean)
-    _write_batch(rejects, QUARANTINE_COLUMNS, batch_id, tables.quarantine)
+    if rejects is not None:
+        _write_batch(rejects, QUARANTINE_COLUMNS, batch_id, tables.quarantine)
     return read_clean(spark, tables.clean).filter(F.col(BATCH_COLUMN) == batch_id)
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 import pytest
 
 from shelfledger.plans import jobs
-from shelfledger.sources.tables import current_table, replace_table, shared_root
+from shelfledger.sources.tables import add_unseen, current_table, replace_table, shared_root
 from tests.conftest import data_folder
 
 WRITTEN = {
-    "quarantine_events": "quarantine",
     "collision_log": "collision_log",
     "sales_by_channel": "sales_by_channel",
     "inventory_by_store": "inventory_by_store",
@@ -36,3 +35,18 @@ def test_job_replaces_its_table(spark, name):
     assert table.columns == result.columns
     assert table.count() == result.count() > 0
     assert table.exceptAll(result).isEmpty()
+
+
+def test_quarantine_gains_only_unseen_deliveries(spark):
+    folder = data_folder("sf0.001")
+    first = jobs.quarantine_events(spark, folder)
+    held = sorted(map(str, first.collect()))
+    assert held and sorted(map(str, jobs.quarantine_events(spark, folder).collect())) == held
+
+
+def test_rows_are_added_once_and_never_removed(spark):
+    root, schema = f"{shared_root(spark)}/added-rows-test", "a string, b int, seen int"
+    for seen, keys in enumerate([[("x", 1), ("x", None)], [("x", None), (None, None), ("y", 1)], []]):
+        add_unseen(spark.createDataFrame([(*key, seen) for key in keys], schema), root, ("a", "b"))
+    rows = {tuple(r) for r in spark.read.parquet(root).collect()}
+    assert rows == {("x", 1, 0), ("x", None, 0), (None, None, 1), ("y", 1, 1)}
