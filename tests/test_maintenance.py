@@ -5,11 +5,13 @@ All stores, products and events are made up.
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
 
 from shelfledger.operators import allocation, policies, quality
+from shelfledger.plans import pipeline_jobs
 from shelfledger.plans.pipeline import GOLD_TABLES, InventoryPipeline
 from tests.helpers import baseline_frame, event, raw_frame
 
@@ -102,3 +104,21 @@ def test_channels_under_each_priority(spark):
         assert found[policy, "WEB"] == ((*served, 2, 0) if web_first else (*refused, 0, 2))
         assert found[policy, "POS"] == ((*refused, 0, 1) if web_first else (*served, 1, 0))
         assert found[policy, "APP"] == ((1, 1, 4, 1) if web_first else (2, 0, 5, 0))
+
+
+def test_incremental_restatement_keeps_only_the_newest_versions(spark, workdir):
+    base = baseline_frame(spark, [("S1", "P1", 2, 0), ("S2", "P1", 1, 0)])
+    loads = raw_frame(spark, [
+        event("a", "S1", "P1", "WEB", "SALE", 2, 100),
+        event("b", "S2", "P1", "POS", "SALE", 1, 100),
+        event("c", "S1", "P1", "POS", "SALE", 1, 50, load=2),  # late, so "a" is refused after all
+        event("a", "S1", "P1", "WEB", "SALE", 2, 100, load=3),
+    ])
+    for name, table in (("inventory_events_raw", loads), ("inventory_baseline", base), ("baseline_seed", base.drop("updated_at").limit(0))):
+        table.write.parquet(f"{workdir}/{name}.parquet")
+    root = spark.conf.get("spark.checkpoint.dir")
+    earlier = set(glob.glob(f"{root}/shelfledger/incremental-*"))
+    rows = sorted(tuple(r) for r in pipeline_jobs.incremental_restatement(spark, workdir).collect())
+    assert rows == [(1, 2, 2, 0, 2, 3, 0, 0), (2, 1, 1, 1, 3, 2, 2, 0), (3, 0, 0, 0, 3, 2, 2, 0)]
+    (state,) = set(glob.glob(f"{root}/shelfledger/incremental-*")) - earlier
+    assert os.listdir(f"{state}/refolded") == ["g=3"]
