@@ -49,6 +49,16 @@ def test_late_events_flip_outcomes_both_ways(spark, pipeline):
     assert restated == {"sale": ("REJECTED_NO_STOCK", "ACCEPTED"), "web": ("ACCEPTED", "REJECTED_NO_STOCK")}
 
 
+def test_ingest_holds_no_load_in_the_cache(spark, pipeline):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, during = len(cached()), []
+    pipeline.after_clean = lambda batch_id: during.append(len(cached()))
+    pipeline.land(raw_frame(spark, [event("a", "S1", "P2", "POS", "SALE", 1, 1), event("b", "S1", "P2", "POS", "SALE", 0, 1)]))
+    pipeline.ingest()
+    assert during == [before]
+    assert (pipeline.clean_inbox().count(), pipeline.quarantine().count()) == (1, 1)
+
+
 def test_refresh_without_new_load_changes_nothing(spark, pipeline):
     pipeline.land(raw_frame(spark, [event("a", "S1", "P2", "POS", "SALE", 1, 1)]))
     pipeline.refresh(1)

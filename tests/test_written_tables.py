@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow.dataset as ds
 import pytest
 
 from shelfledger.plans import jobs
-from shelfledger.sources.tables import add_unseen, current_table, replace_table, shared_root
+from shelfledger.sources.tables import add_unseen, current_table, materialize, replace_table, shared_root
 from tests.conftest import data_folder
+from tests.helpers import event, raw_frame
 
 WRITTEN = {
     "collision_log": "collision_log",
@@ -50,3 +52,12 @@ def test_rows_are_added_once_and_never_removed(spark):
         add_unseen(spark.createDataFrame([(*key, seen) for key in keys], schema), root, ("a", "b"))
     rows = {tuple(r) for r in spark.read.parquet(root).collect()}
     assert rows == {("x", 1, 0), ("x", None, 0), (None, None, 1), ("y", 1, 1)}
+
+
+def test_event_ids_are_written_without_a_dictionary(spark, workdir):
+    rows = [event(f"e{i}", "S1", "P1", "POS", "SALE", 1, i) for i in range(50)]
+    assert materialize(raw_frame(spark, rows), workdir).count() == 50
+    for file in ds.dataset(workdir, format="parquet").get_fragments():
+        group = file.metadata.row_group(0)
+        dictionary = {group.column(i).path_in_schema: group.column(i).has_dictionary_page for i in range(group.num_columns)}
+        assert dictionary["store_id"] and not dictionary["event_id"]
