@@ -169,7 +169,7 @@ def run_stock_levels(
             touched, keys, "left_semi"
         )
         positions = baseline.join(touched, keys, "left_semi")
-        ledger = allocation.allocate(history.drop(BATCH_COLUMN), positions)
+        ledger = allocation.allocate(history.select(*allocation.FOLD_COLUMNS), positions)
         fresh = marts.inventory_by_store(ledger, positions).select(*STOCK_LEVEL_SCHEMA.fieldNames())
         kept = previous.join(touched, keys, "left_anti")
         _write_version(kept.unionByName(fresh), target, batch_id)

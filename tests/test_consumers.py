@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfledger.schemas import BASELINE_SCHEMA
 from shelfledger.streaming import consumers
 from shelfledger.streaming.ingest import CLEAN_SCHEMA, _overwrite_partition
+from tests.helpers import baseline_frame
 
 NOON = datetime(2025, 6, 2, 12)
 
@@ -43,3 +44,14 @@ def test_rewritten_ingest_batch_counts_once(spark, workdir):
     consumers.run_hourly_channel_sales(spark, clean, target, f"{workdir}/progress")
     hourly = consumers.read_version(spark, target, consumers.HOURLY_SCHEMA)
     assert hourly.agg(F.sum("sale_events")).first()[0] == 2
+
+
+def test_stock_walk_gets_only_the_columns_it_reads(spark, workdir, monkeypatch):
+    walked, allocate = [], consumers.allocation.allocate
+    monkeypatch.setattr(consumers.allocation, "allocate", lambda events, *rest: walked.append(events.columns) or allocate(events, *rest))
+    clean, baseline, target = (f"{workdir}/{name}" for name in ("clean", "baseline", "levels"))
+    baseline_frame(spark, [("S1", "P1", 10, 1)]).write.parquet(baseline)
+    write(spark, clean, sale("a", 0))
+    consumers.run_stock_levels(spark, clean, baseline, target, f"{workdir}/progress")
+    assert walked == [list(consumers.allocation.FOLD_COLUMNS)]
+    assert [r["current_stock"] for r in consumers.read_version(spark, target, consumers.STOCK_LEVEL_SCHEMA).collect()] == [9]
