@@ -6,12 +6,15 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfledger.config import InventoryConfig
-from shelfledger.operators import allocation, collisions, marts, quality, reports, sales
+from shelfledger.operators import allocation, collisions, marts, quality, reports, restatement, sales
 from shelfledger.operators.baseline import BaselineError, check_positions, seed_positions
 from tests.helpers import baseline_frame, event, raw_frame
 
+DAY = 86_400
+
 
 def run(spark, rows, positions, config=InventoryConfig()):
     raw = raw_frame(spark, rows)
@@ -215,3 +218,19 @@ def test_seed_is_insert_only(spark):
     assert got == {("S1", "P1"): 5, ("S1", "P2"): 3}
     again = seed_positions(merged, seed)
     assert again.count() == 2
+
+
+def test_a_fold_resumes_with_what_earlier_events_left(spark):
+    sold = [("a", 1, "RESTOCK", 4), ("b", DAY + 1, "SALE", 6), ("c", DAY + 11, "SALE", 9), ("d", DAY + 31, "SALE", 2), ("e", 2 * DAY, "SALE", 1)]
+    base = baseline_frame(spark, [("S1", "P1", 5, 0), ("S2", "P1", 7, 0)])
+    raw = raw_frame(spark, [event(name, "S1", "P1", "POS", kind, units, t) for name, t, kind, units in sold])
+    ledger = allocation.allocate(quality.clean_by_load(quality.label_events(raw, base)), base)
+    ledger = spark.createDataFrame(ledger.collect(), ledger.schema)  # as read from a stored table
+    changes = restatement.day_changes(ledger)
+    assert sorted(r["stock_change"] for r in changes.collect()) == [-8, -1, 4]
+    assert "SortAggregate" not in changes._jdf.queryExecution().executedPlan().toString()
+    points = restatement.resume_points(raw_frame(spark, [
+        event("f", "S1", "P1", "POS", "SALE", 1, DAY + 30), event("g", "S2", "P1", "POS", "SALE", 1, DAY),
+    ]).withColumn("window_start", F.col("event_time")))
+    opening = restatement.opening_stock(points, base, changes, ledger)
+    assert {r["store_id"]: r["initial_stock"] for r in opening.collect()} == {"S1": 3, "S2": 7}
