@@ -15,8 +15,8 @@ Plan: the opening stock of every position is added to the event stream as a
 leading "open" row (so no separate join is needed), rows are hash-partitioned
 by position and sorted within partitions by the fold order in the JVM (the
 sort spills to disk, so a long position never has to fit in memory), and one
-Arrow-batched Python pass per partition walks the sorted rows, carrying the
-stock across batch boundaries. Positions are independent, so the work spreads
+Arrow-batched Python pass per partition walks the sorted rows, keeping the
+stock of each of its positions. Positions are independent, so the work spreads
 over all tasks; every event's columns pass through, so no join back on
 event_id is needed.
 
@@ -55,92 +55,86 @@ FOLD_COLUMNS = ("store_id", "product_id", "event_id", "event_type", "quantity",
                 "channel_priority", "event_time")
 
 
-def fold_order(kind_col: str | None = "_kind") -> list:
-    """Sort keys of the allocation order (after the position key)."""
-    keys = [F.col("store_id"), F.col("product_id")]
-    if kind_col:
-        keys.append(F.col(kind_col))
-    keys += [
+# Of these, the columns that the walk reads once events are sorted.
+WALK_COLUMNS = ("store_id", "product_id", "event_type", "quantity")
+
+
+def event_order() -> list:
+    """Sort keys of the allocation order within a position."""
+    return [
         F.col("window_start"),
         F.when(F.col("event_type") == F.lit(RESTOCK), F.lit(0)).otherwise(F.lit(1)),
         F.col("channel_priority"),
         F.col("event_time"),
         F.col("event_id"),
     ]
-    return keys
 
 
-def _fold_kernel(field_names: list[str], starts: dict | None = None, summary_only: bool = False):
+def fold_order() -> list:
+    """Sort keys of positions, and of the allocation order within each."""
+    return [F.col("store_id"), F.col("product_id"), *event_order()]
+
+
+def _fold_kernel(
+    field_names: list[str], starts: dict | None = None, summary_only: bool = False, returned: list[str] | None = None
+):
     """Build the per-partition walk as a closure, so it ships by value to
     Python workers without needing this package on their path.
 
-    Rows arrive sorted by segment, then allocation order. A segment is one
-    position, or with ``starts`` one (chunk, position) piece whose opening
-    stock is looked up in ``starts``; otherwise a segment opens with its
-    leading open row. With ``summary_only`` the walk yields one row per
+    The events of a segment arrive in allocation order, those of other segments
+    may lie between them. A segment is one position, or with ``starts`` one
+    (chunk, position) piece whose opening stock is looked up in ``starts``;
+    otherwise a segment opens with its open row. With ``summary_only`` the walk yields one row per
     segment -- its chunk, position, opening and closing stock -- instead of
-    the resolved events.
+    the resolved events, which keep the columns ``returned``.
     """
     idx = {name: i for i, name in enumerate(field_names)}
     accepted, rejected, restock = ACCEPTED, REJECTED_NO_STOCK, RESTOCK
     chunked = starts is not None
     keys = ["_chunk", "store_id", "product_id"] if chunked else ["store_id", "product_id"]
-    carried = [name for name in field_names if name not in ("_kind", "_initial", "_chunk")]
+    kept_names = list(returned or [])
 
     def fold(batches):
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
 
-        cur = None
-        stock = 0
-        known = False
-        opening = None
-        seg_keys, seg_open, seg_close = [], [], []
+        places = {}  # of each segment in the lists below
+        opening, stocks = [], []
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
             columns = [batch.column(idx[name]) for name in keys]
-            is_new = np.zeros(n, dtype=bool)
-            is_new[0] = True
+            codes = np.zeros(n, dtype=np.int64)
             for column in columns:
-                codes = column.dictionary_encode(null_encoding="encode").indices.to_numpy()
-                is_new[1:] |= codes[1:] != codes[:-1]
-            bounds = [*np.flatnonzero(is_new).tolist(), n]
+                encoded = column.dictionary_encode(null_encoding="encode")
+                codes = codes * len(encoded.dictionary) + encoded.indices.to_numpy()
+            _, first, segment = np.unique(codes, return_index=True, return_inverse=True)
+            seen = []
+            for key in zip(*[column.take(pa.array(first)).to_pylist() for column in columns]):
+                if key not in places:
+                    places[key] = len(stocks)
+                    opening.append(starts.get(key) if chunked else None)
+                    stocks.append(opening[-1] or 0)
+                seen.append(places[key])
             is_open = np.zeros(n, dtype=bool) if chunked else batch.column(idx["_kind"]).to_numpy() == 0
+            for row in np.flatnonzero(is_open).tolist():  # open rows come before all events
+                place = seen[segment[row]]
+                opening[place] = batch.column(idx["_initial"])[row].as_py()
+                stocks[place] = opening[place] or 0
+            known = np.array([opening[place] is not None for place in seen])[segment]
             restocked = pc.fill_null(pc.equal(batch.column(idx["event_type"]), restock), False).to_numpy(zero_copy_only=False)
             quantity = pc.fill_null(batch.column(idx["quantity"]), 0).to_numpy().astype(np.int64)
             change = np.where(restocked, quantity, -quantity)
-            changes = change.tolist()
             before = []
-            keep = ~is_open
-            for first, end in zip(bounds, bounds[1:]):
-                key = tuple(column[first].as_py() for column in columns)
-                key = key if chunked else (None, *key)
-                if key != cur:
-                    if cur is not None and known:
-                        seg_keys.append(cur)
-                        seg_open.append(opening)
-                        seg_close.append(stock)
-                    cur, opening = key, starts.get(key) if chunked else None
-                    stock, known = opening, opening is not None
-                n_open = int(is_open[first:end].sum())  # open rows lead their position
-                if n_open:
-                    stock = opening = batch.column(idx["_initial"])[first + n_open - 1].as_py()
-                    known = stock is not None
-                    before += [0] * n_open
-                    first += n_open
-                if not known:
-                    keep[first:end] = False
-                    before += [0] * (end - first)
-                    continue
-                # Quantities are positive, so only a sale can bring the stock below zero.
-                for units in changes[first:end]:
-                    before.append(stock)
-                    left = stock + units
-                    if left >= 0 or units > 0:
-                        stock = left
+            # Quantities are positive, so only a sale can bring the stock below zero.
+            for place, units in zip(np.array(seen)[segment].tolist(), change.tolist()):
+                stock = stocks[place]
+                before.append(stock)
+                left = stock + units
+                if left >= 0 or units > 0:
+                    stocks[place] = left
             if summary_only:
                 continue
             before = np.array(before, dtype=np.int64)
@@ -150,29 +144,28 @@ def _fold_kernel(field_names: list[str], starts: dict | None = None, summary_onl
                 pa.array(before),
                 pa.array(before + np.where(served, change, 0)),
             ]
-            rows = pa.RecordBatch.from_arrays([batch.column(idx[name]) for name in carried] + results, names=carried + list(RESULT_COLUMNS))
-            yield rows if keep.all() else rows.filter(pa.array(keep))
+            resolved = pa.RecordBatch.from_arrays(
+                [batch.column(idx[name]) for name in kept_names] + results, names=kept_names + list(RESULT_COLUMNS)
+            )
+            keep = known & ~is_open
+            yield resolved if keep.all() else resolved.filter(pa.array(keep))
         if summary_only:
-            if cur is not None and known:
-                seg_keys.append(cur)
-                seg_open.append(opening)
-                seg_close.append(stock)
+            ends = [(*key, opening[place], stocks[place]) for key, place in places.items() if opening[place] is not None]
+            types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([k[0] for k in seg_keys], type=pa.int64()),
-                    pa.array([k[1] for k in seg_keys], type=pa.string()),
-                    pa.array([k[2] for k in seg_keys], type=pa.string()),
-                    pa.array(seg_open, type=pa.int64()),
-                    pa.array(seg_close, type=pa.int64()),
-                ],
+                [pa.array([end[i] for end in ends], type=kind) for i, kind in enumerate(types)],
                 names=["_chunk", "store_id", "product_id", "opening", "closing"],
             )
 
     return fold
 
 
-def _by_position(clean: DataFrame, baseline: DataFrame, carried: list[str]) -> DataFrame:
-    """One walk per position: hash-partition by position, sort, walk."""
+def _by_position(clean: DataFrame, baseline: DataFrame, carried: list[str], returned: list[str]) -> DataFrame:
+    """One walk per task over all its positions: hash-partition by position, sort, walk.
+
+    Events are sorted by time across positions, as their windows, being numbers, compare
+    much faster than the codes of positions. Open rows have no window and come first.
+    """
     schema = {f.name: f.dataType for f in clean.schema.fields}
     events = clean.select(
         *carried, F.lit(1).cast("int").alias("_kind"), F.lit(None).cast("bigint").alias("_initial")
@@ -188,9 +181,16 @@ def _by_position(clean: DataFrame, baseline: DataFrame, carried: list[str]) -> D
     ordered = (
         events.unionByName(opens)
         .repartition("store_id", "product_id")
-        .sortWithinPartitions(*fold_order())
+        .sortWithinPartitions("window_start", "_kind", *event_order()[1:])
     )
-    return ordered.mapInArrow(_fold_kernel(ordered.columns), _output_schema(clean, carried))
+    return _walk(ordered, clean, returned, ["_kind", "_initial"])
+
+
+def _walk(ordered: DataFrame, clean: DataFrame, returned: list[str], guides: list[str], starts: dict | None = None) -> DataFrame:
+    """Resolve sorted events. Only columns that the walk reads or returns leave the JVM."""
+    names = list(dict.fromkeys([*returned, *WALK_COLUMNS, *guides]))
+    kernel = _fold_kernel(names, starts=starts, returned=returned)
+    return ordered.select(*names).mapInArrow(kernel, _output_schema(clean, returned))
 
 
 def _output_schema(clean: DataFrame, carried: list[str]) -> T.StructType:
@@ -241,8 +241,8 @@ def _chunk_starts(segments: list, openings: dict, ends: dict | None) -> dict:
     return starts
 
 
-def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows: int, chunk_rows: int,
-                scratch: str) -> DataFrame:
+def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], returned: list[str], rows: int,
+                chunk_rows: int, scratch: str) -> DataFrame:
     """Walk very busy positions in order-contiguous chunks, in parallel.
 
     Range partitioning on (position, allocation order) cuts each busy
@@ -261,7 +261,7 @@ def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows
     path = f"{scratch}/chunks"
     (
         events.select(*carried)
-        .repartitionByRange(chunks, *fold_order(kind_col=None))
+        .repartitionByRange(chunks, *fold_order())
         .withColumn("_chunk", F.spark_partition_id().cast("bigint"))
         .write.mode("overwrite").parquet(path)
     )
@@ -279,7 +279,7 @@ def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows
     }
     ordered = (
         table.repartition("_chunk")
-        .sortWithinPartitions(F.col("_chunk"), *fold_order(kind_col=None))
+        .sortWithinPartitions(F.col("_chunk"), *fold_order())
         .persist()
     )
     try:
@@ -300,8 +300,7 @@ def _split_walk(events: DataFrame, baseline: DataFrame, carried: list[str], rows
             dirty = {key[0] for key, value in following.items() if starts.get(key) != value}
             starts = following
         log.info("split walk of %d chunk pieces settled in %d rounds", len(segments), rounds)
-        result = ordered.mapInArrow(_fold_kernel(ordered.columns, starts=starts), _output_schema(events, carried))
-        return _materialize(result, f"{scratch}/walked")
+        return _materialize(_walk(ordered, events, returned, ["_chunk"], starts), f"{scratch}/walked")
     finally:
         ordered.unpersist()
 
@@ -324,6 +323,8 @@ def allocate(
     busy_rows: int | None = None,
     chunk_rows: int | None = None,
     scratch: str | None = None,
+    returned: list[str] | None = None,
+    busy: list | None = None,
 ) -> DataFrame:
     """Resolve every clean event against its position's running stock.
 
@@ -332,11 +333,13 @@ def allocate(
     other columns are carried through, except existing result columns, which
     are replaced. Events of positions missing from ``baseline`` are dropped,
     as an inner join would. Returns the carried columns plus
-    resolution_status, stock_before and stock_after (bigint).
+    resolution_status, stock_before and stock_after (bigint); with ``returned``,
+    only those of the carried columns.
 
     Positions with more than ``busy_rows`` events are split into chunks of
     about ``chunk_rows`` events walked in parallel (see :func:`_split_walk`);
-    the rest get one walk each.
+    the rest get one walk each. They are counted unless given as ``busy``
+    (see :func:`busy_positions`).
     """
     carried = [c for c in clean.columns if c not in RESULT_COLUMNS]
     missing = [c for c in FOLD_COLUMNS if c not in carried]
@@ -344,9 +347,10 @@ def allocate(
         raise ValueError(f"allocation needs columns {missing}")
     busy_rows = DEFAULT_BUSY_ROWS if busy_rows is None else busy_rows
     chunk_rows = DEFAULT_CHUNK_ROWS if chunk_rows is None else chunk_rows
-    busy = busy_positions(clean, busy_rows)
+    returned = carried if returned is None else list(returned)
+    busy = busy_positions(clean, busy_rows) if busy is None else busy
     if not busy:
-        return _by_position(clean, baseline, carried)
+        return _by_position(clean, baseline, carried, returned)
     spark = clean.sparkSession
     keys = ["store_id", "product_id"]
     busy_keys = F.broadcast(spark.createDataFrame([(s, p) for s, p, _ in busy], "store_id string, product_id string"))
@@ -355,12 +359,13 @@ def allocate(
 
         scratch = scratch_folder(spark, "busy-positions")
     quiet = _by_position(
-        clean.join(busy_keys, keys, "left_anti"), baseline.join(busy_keys, keys, "left_anti"), carried
+        clean.join(busy_keys, keys, "left_anti"), baseline.join(busy_keys, keys, "left_anti"), carried, returned
     )
     split = _split_walk(
         clean.join(busy_keys, keys, "left_semi"),
         baseline.join(busy_keys, keys, "left_semi"),
         carried,
+        returned,
         sum(n for _, _, n in busy),
         chunk_rows,
         scratch,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.config import ALERT_LEVELS, CRITICAL, DEFAULT_CONFIG, OK, OUT_OF_STOCK, SALE, WARNING, InventoryConfig
 from shelfledger.functions.columns import ratio_half_up
-from shelfledger.operators.allocation import fold_order
+from shelfledger.operators.allocation import event_order
 from shelfledger.operators.marts import alert_level
 from shelfledger.operators.ordered import running_sum
 
@@ -28,7 +28,7 @@ def opening_stock_needed(clean: DataFrame, baseline: DataFrame, scratch: str, sl
         slices = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     units, is_sale = F.col("quantity").cast("bigint"), F.col("event_type") == F.lit(SALE)
     events = clean.select(*POSITION, "window_start", "event_type", "channel_priority", "event_time", "event_id", "quantity")
-    order = fold_order(kind_col=None)[len(POSITION):]
+    order = event_order()
     moved = running_sum(events, POSITION, order, F.when(is_sale, -units).otherwise(units), "moved", slices, scratch)
     lowest = moved.filter(is_sale).groupBy(*POSITION).agg(F.min("moved").alias("lowest"))
     needed = F.greatest(F.coalesce(-F.col("lowest"), F.lit(0)), F.lit(0)).cast("bigint")

@@ -35,6 +35,8 @@ DEDUP_ORDER = (
     "event_type", "_source",
 )
 DEDUP_CARRY = ("channel",)
+# Ids begin alike, so that sorting them compares whole strings. Their digest goes first and decides nearly always.
+ID_DIGEST = "_id_digest"
 
 
 def label_events(
@@ -62,15 +64,20 @@ def _with_priority(valid: DataFrame, config: InventoryConfig) -> DataFrame:
     return valid.withColumn("channel_priority", channel_priority("channel", config.channel_priority))
 
 
-def _best_per_id(valid: DataFrame, leading: tuple[str, ...] = ()) -> DataFrame:
-    """One row per event_id: the smallest (leading..., DEDUP_ORDER) tuple."""
-    order = leading + DEDUP_ORDER
-    best = F.min(F.struct(*[F.col(c) for c in order + DEDUP_CARRY])).alias("_best")
-    return valid.groupBy("event_id").agg(best).select(
-        "event_id", *[F.col(f"_best.{c}").alias(c) for c in order + DEDUP_CARRY]
+def _best_per_id(valid: DataFrame, leading: tuple[str, ...] = (), carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per event_id: the smallest (leading..., DEDUP_ORDER) tuple, with the columns ``carry``."""
+    columns = leading + DEDUP_ORDER + DEDUP_CARRY + carry
+    best = F.min(F.struct(*columns)).alias("_best")
+    return with_digest(valid).groupBy(ID_DIGEST, "event_id").agg(best).select(
+        ID_DIGEST, "event_id", *[F.col(f"_best.{c}").alias(c) for c in columns]
     )
 
 
+def with_digest(events: DataFrame) -> DataFrame:
+    """``events`` with a 64-bit digest of their id, to be used as a key together with it."""
+    return events.withColumn(ID_DIGEST, F.xxhash64("event_id"))
+
+
 def _as_clean(kept: DataFrame, config: InventoryConfig, now=None) -> DataFrame:
     """Pending clean rows: window, pending state and typed null stock columns."""
     return kept.withColumns({
@@ -88,17 +95,21 @@ def clean_batch(labelled: DataFrame, config: InventoryConfig = DEFAULT_CONFIG, n
     return _as_clean(_best_per_id(valid), config, now).select(*CLEAN_COLUMNS)
 
 
-def clean_by_load(labelled: DataFrame, config: InventoryConfig = DEFAULT_CONFIG, now=None) -> DataFrame:
+def clean_by_load(
+    labelled: DataFrame, config: InventoryConfig = DEFAULT_CONFIG, now=None, digest: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """The clean table after ingesting loads in increasing ``_load_id``.
 
     Within a load the best row wins; across loads the first load that holds a
     valid row of an id wins, even against a better channel later. Both rules
     together are one ordering: (load, priority, arrival, ...). The result
-    carries ``_load_id``, the load that inserted each event.
+    carries ``_load_id``, the load that inserted each event, and with ``digest``
+    the digest of its id, by which rows are then spread and sorted already.
+    Further columns ``carry`` of the kept delivery may be asked for.
     """
     valid = _with_priority(labelled.filter(F.col("reject_reason").isNull()), config)
-    kept = _best_per_id(valid, leading=("_load_id",))
-    return _as_clean(kept, config, now).select(*CLEAN_COLUMNS, "_load_id")
+    kept = _best_per_id(valid, leading=("_load_id",), carry=carry)
+    return _as_clean(kept, config, now).select(*CLEAN_COLUMNS, "_load_id", *carry, *([ID_DIGEST] if digest else []))
 
 
 def quarantine_table(labelled: DataFrame, now=None) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfledger.config import DEFAULT_CONFIG, InventoryConfig
 from shelfledger.operators import allocation, collisions, marts, quality
 from shelfledger.operators.baseline import check_positions, seed_positions
+from shelfledger.schemas import CLEAN_COLUMNS
 from shelfledger.sources.tables import (
     materialize,
     read_baseline,
@@ -111,9 +112,34 @@ class InventoryBatch:
         )
         return materialize(ledger, f"{self.scratch}/ledger")
 
+    def resolved(self, *columns: str) -> DataFrame:
+        """The ledger with these columns of the kept deliveries and the outcomes, written once.
+
+        Unlike ``ledger`` it writes no event twice and only what is asked for. Busy
+        positions are looked for among all deliveries, which are at least as many as
+        the clean events; only if there are any are the clean events written first.
+        """
+        busy_rows = self.config.busy_position_rows
+        further = tuple(name for name in columns if name not in (*CLEAN_COLUMNS, "_load_id"))
+        clean = quality.clean_by_load(self.labelled, self.config, now=self.now, carry=further)
+        clean, busy = clean.select(*dict.fromkeys((*allocation.FOLD_COLUMNS, *columns))), []
+        if allocation.busy_positions(self.raw, busy_rows):
+            clean, busy = materialize(clean, scratch_folder(self.spark, "clean")), None
+        ledger = allocation.allocate(
+            clean, self.baseline, busy_rows=busy_rows, chunk_rows=self.config.chunk_rows, returned=columns, busy=busy
+        )
+        return materialize(ledger, scratch_folder(self.spark, "resolved"))
+
+    @cached_property
+    def outcomes(self) -> DataFrame:
+        """What the contention of channels is judged by: the ledger without ids and arrival."""
+        return self.resolved("store_id", "product_id", "window_start", "event_type", "channel", "quantity")
+
     @cached_property
     def collisions(self) -> DataFrame:
-        return collisions.collision_log(self.ledger, self.config, now=self.now)
+        # A whole ledger that is already written serves as well.
+        ledger = self.ledger if "ledger" in self.__dict__ else self.outcomes
+        return collisions.collision_log(ledger, self.config, now=self.now)
 
     @cached_property
     def inventory(self) -> DataFrame:

@@ -236,12 +236,12 @@ def sell_through_by_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_win_rate(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
-    return sales.channel_win_rate(b.ledger, b.collisions)
+    return sales.channel_win_rate(b.outcomes, b.collisions)
 
 
 def collision_rate_by_store(spark: SparkSession, folder: str) -> DataFrame:
     b = _batch(spark, folder)
-    return sales.collision_rate_by_store(b.ledger, b.collisions)
+    return sales.collision_rate_by_store(b.outcomes, b.collisions)
 
 
 def collision_pattern_counts(spark: SparkSession, folder: str) -> DataFrame:

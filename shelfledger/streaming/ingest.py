@@ -140,8 +140,8 @@ def ingest_batch(
     # Read twice rather than cached: holding every row of a load costs more than labelling it again.
     labelled = quality.label_events(batch, baseline, config, positions=tables.positions)
     earlier_clean = read_clean(spark, tables.clean, tables.withdrawn).filter(F.col(BATCH_COLUMN) < batch_id)
-    candidates = quality.clean_by_load(labelled, config, now=now)
-    new_clean = insert_only(earlier_clean, candidates, "event_id")
+    candidates = quality.clean_by_load(labelled, config, now=now, digest=True)
+    new_clean = insert_only(quality.with_digest(earlier_clean), candidates, (quality.ID_DIGEST, "event_id"))
     _write_batch(new_clean, CLEAN_COLUMNS, batch_id, tables.clean)
     if after_clean is not None:
         after_clean(batch_id)

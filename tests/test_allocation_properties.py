@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from shelfledger.operators import allocation, quality
@@ -155,3 +156,18 @@ def test_previous_values_across_slices(spark, workdir):
         for i, p in enumerate(positions):
             expected[(key, p)] = None if i == 0 else positions[i - 1] * 10
     assert got == expected
+
+
+def test_walk_reads_positions_in_turns():
+    """Events come in order of time, so those of one position lie between others', across batches too."""
+    names = ["store_id", "product_id", "event_type", "quantity", "_kind", "_initial"]
+    rows = [("S", "A", None, None, 0, 3), ("S", "B", None, None, 0, 5), ("S", "C", None, None, 0, None)]
+    rows += [("S", "A", "SALE", 2, 1, None), ("S", "B", "SALE", 5, 1, None), ("S", "A", "SALE", 2, 1, None), ("S", "C", "SALE", 1, 1, None)]
+    rows += [("S", "A", "SALE", 1, 1, None), ("S", "B", "SALE", 1, 1, None), ("S", "B", "RESTOCK", 4, 1, None), ("S", "B", "SALE", 4, 1, None)]
+    schema = pa.schema(list(zip(names, [pa.string(), pa.string(), pa.string(), pa.int32(), pa.int32(), pa.int64()])))
+    for size in (len(rows), 4, 1):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows[i : i + size]], schema) for i in range(0, len(rows), size)]
+        walked = [row for batch in allocation._fold_kernel(names, returned=["product_id"])(iter(batches)) for row in batch.to_pylist()]
+        assert [(row["product_id"], row["stock_before"], row["stock_after"]) for row in walked] == [
+            ("A", 3, 1), ("B", 5, 0), ("A", 1, 1), ("A", 1, 0), ("B", 0, 0), ("B", 0, 4), ("B", 4, 0),
+        ]
