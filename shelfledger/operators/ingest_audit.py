@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.config import REJECT_REASONS
 from shelfledger.operators.joins import sized_broadcast
-from shelfledger.operators.quality import DEDUP_ORDER
+from shelfledger.operators.quality import DEDUP_ORDER, ID_DIGEST, with_digest
 from shelfledger.schemas import FINGERPRINT_COLUMNS, RAW_COLUMNS
 from shelfledger.sources.tables import materialize, scratch_folder
 
@@ -271,7 +271,7 @@ def positions_touched_by_load(clean_by_load: DataFrame) -> DataFrame:
     ).withColumnRenamed("_load_id", "load_id")
 
 
-def raw_row_outcome(labelled_with_id: DataFrame, ledger: DataFrame, priority: F.Column) -> DataFrame:
+def raw_row_outcome(labelled_with_id: DataFrame, kept_events: DataFrame) -> DataFrame:
     """Lineage of every raw row: quarantined, a repeat of a quarantined
     delivery, the kept clean row, a duplicate in its load, or an id already
     ingested by an earlier load; with the kept event's final status.
@@ -279,21 +279,19 @@ def raw_row_outcome(labelled_with_id: DataFrame, ledger: DataFrame, priority: F.
     ``labelled_with_id`` must carry a stable row id ``_rid`` (it is written
     once before this runs), which picks one representative among
     byte-identical rows without a window over a possibly huge group.
+    ``kept_events`` has, per event id, the ``_rid`` and ``_load_id`` of the
+    delivery that was kept, and its ``resolution_status``.
     """
-    rows = labelled_with_id.withColumn("channel_priority", priority)
+    rows = labelled_with_id
     rejected = rows.filter(F.col("reject_reason").isNotNull())
     rep_reject = rejected.groupBy(*FINGERPRINT_COLUMNS).agg(
         F.min(F.struct("_load_id", "_ingested_at", "_source", "_rid")).alias("_k")
     ).select(F.col("_k._rid").alias("_rid"), F.lit(True).alias("_is_rep_reject"))
     valid = rows.filter(F.col("reject_reason").isNull())
-    rep_clean = valid.groupBy("event_id").agg(
-        F.min(F.struct("_load_id", *[F.col(c) for c in DEDUP_ORDER], F.col("_rid"))).alias("_k")
-    ).select(
-        "event_id",
-        F.col("_k._rid").alias("_kept_rid"),
-        F.col("_k._load_id").alias("_kept_load"),
+    kept_delivery = with_digest(kept_events).select(
+        ID_DIGEST, "event_id", F.col("_rid").alias("_kept_rid"), F.col("_load_id").alias("_kept_load"),
+        F.col("resolution_status").alias("_status"),
     )
-    status = ledger.select("event_id", F.col("resolution_status").alias("_status"))
     # Rejected rows, the few, are matched by row; only valid ones, which all have an id, meet by event id.
     quarantined = rejected.join(rep_reject, "_rid", "left").select(
         *RAW_COLUMNS,
@@ -306,7 +304,7 @@ def raw_row_outcome(labelled_with_id: DataFrame, ledger: DataFrame, priority: F.
         .when(F.col("_load_id") == F.col("_kept_load"), F.lit("DUPLICATE_IN_LOAD"))
         .otherwise(F.lit("ALREADY_INGESTED"))
     )
-    ingested = valid.join(rep_clean, "event_id").join(status, "event_id", "left").select(
+    ingested = with_digest(valid).join(kept_delivery, [ID_DIGEST, "event_id"]).select(
         *RAW_COLUMNS, outcome.alias("outcome"), F.when(kept, F.col("_status")).alias("final_status")
     )
     return ingested.unionByName(quarantined)

@@ -209,10 +209,8 @@ def positions_touched_by_load(spark: SparkSession, folder: str) -> DataFrame:
 def raw_row_outcome(spark: SparkSession, folder: str) -> DataFrame:
     """Lineage of every raw delivery and the kept event's final outcome."""
     b = _batch(spark, folder)
-    with_id = materialize(b.labelled.withColumn("_rid", F.monotonically_increasing_id()), f"{b.scratch}/raw_ids")
-    return ingest_audit.raw_row_outcome(
-        with_id, b.ledger, channel_priority("channel", b.config.channel_priority)
-    )
+    b.labelled = materialize(b.labelled.withColumn("_rid", F.monotonically_increasing_id()), f"{b.scratch}/raw_ids")
+    return ingest_audit.raw_row_outcome(b.labelled, b.resolved("event_id", "_load_id", "_rid"))
 
 
 # --- sales and contention -------------------------------------------------

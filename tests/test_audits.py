@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shelfledger.operators import audit
+from shelfledger.operators import audit, ingest_audit
 from shelfledger.plans import jobs
 from tests.conftest import data_folder
+from tests.helpers import event, raw_frame
 
 
 def test_raw_row_outcome_laws(spark):
@@ -21,6 +22,14 @@ def test_raw_row_outcome_laws(spark):
     assert out.filter((F.col("outcome") != "KEPT") & F.col("final_status").isNotNull()).count() == 0
 
 
+def test_lineage_takes_the_kept_delivery_from_the_ledger(spark):
+    rows = [event("a", "S1", "P1", "POS", "SALE", 1, 5, load=load) for load in (1, 1, 2)]
+    labelled = raw_frame(spark, rows).coalesce(1).withColumns({"reject_reason": F.lit(None).cast("string"), "_rid": F.monotonically_increasing_id()})
+    kept = spark.createDataFrame([("a", 1, 1, "ACCEPTED")], "event_id string, _rid long, _load_id long, resolution_status string")
+    out = ingest_audit.raw_row_outcome(labelled, kept).select("_load_id", "outcome", "final_status").collect()
+    assert sorted(map(tuple, out), key=str) == [(1, "DUPLICATE_IN_LOAD", None), (1, "KEPT", "ACCEPTED"), (2, "ALREADY_INGESTED", None)]
+
+
 def test_ledger_audit_passes_and_catches_a_broken_chain(spark):
     folder = data_folder("sf0.001")
     report = {r["check_name"]: r["violations"] for r in jobs.ledger_continuity_audit(spark, folder).collect()}
